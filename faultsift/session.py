@@ -7,6 +7,7 @@ module reads that setting and never falls back to a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,11 +18,16 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder named by ``spark.checkpoint.dir``.
 
-    Also makes it the SparkContext checkpoint folder, so ``DataFrame.checkpoint``
+    On a cluster the setting must be present. Also makes it the SparkContext checkpoint folder, so ``DataFrame.checkpoint``
     writes there.
     """
     sc = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
+    if not folder and sc.master.startswith("local"):
+        # A single-machine session has no cluster to share with: a scratch folder
+        # of this run serves, and is recorded so later calls reuse it.
+        folder = tempfile.mkdtemp(prefix="faultsift-")
+        spark.conf.set(CHECKPOINT_KEY, folder)
     if not folder:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach "
