@@ -268,3 +268,7 @@ a AS ({ROSTER_ALIGNMENT})
 SELECT a.Id, CASE WHEN a.score IS NULL OR (SELECT count(*) FROM cut) = 0 THEN NULL
                   WHEN a.score > (SELECT threshold FROM cut) THEN 1 ELSE 0 END AS Response
 FROM a"""
+
+RUN_PARTITIONED_WRITE = """
+SELECT DISTINCT s.run_id, r.run_ts, s.Id, s.probabilities, s.probabilities[2] AS score
+FROM submission_preds s JOIN runs r USING (run_id)"""

@@ -2,7 +2,8 @@
 
 Jobs that write (exports, saved runs, saved models, checkpoints) need a folder that
 every executor can reach. The session names it in ``spark.checkpoint.dir``; this
-module reads that setting and never falls back to a machine-local folder.
+module reads that setting. Only a single-machine (``local``) session without the
+setting gets a scratch folder of its own; a cluster session without it fails.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must be present. Also makes it the SparkContext checkpoint folder, so ``DataFrame.checkpoint``
-    writes there.
+    On a cluster the setting must be present. Also makes it the SparkContext
+    checkpoint folder, so ``DataFrame.checkpoint`` writes there.
     """
     sc = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
