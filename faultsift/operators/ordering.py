@@ -23,11 +23,13 @@ def _probs(buckets: int) -> list[float]:
 
 
 def _edges(df: DataFrame, part: Sequence[str], value: str, buckets: int, name: str) -> DataFrame:
+    if buckets <= 1:
+        return df.select(*part).distinct().withColumn(name, F.array().cast("array<double>"))
     return df.groupBy(*part).agg(F.percentile_approx(value, _probs(buckets), 10000).alias(name))
 
 
 def _count_below(edges: str, value: Column) -> Column:
-    return F.size(F.filter(F.col(edges), lambda e: e < value))
+    return F.coalesce(F.size(F.filter(F.col(edges), lambda e: e < value)), F.lit(0))
 
 
 def running_totals(
