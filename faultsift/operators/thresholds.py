@@ -36,9 +36,12 @@ def pick_best(curve: DataFrame, order: str, highest: bool, part: Sequence[str] =
     return near.groupBy(*part).agg(pick(F.struct(*cols), F.col(order)).alias("_r")).select(*part, "_r.*")
 
 
-def best_cut(counts: DataFrame, inclusive: bool, part: Sequence[str] = RUN) -> DataFrame:
-    """(part, threshold, mcc, tp, fp, fn, tn) of the best distinct-score cut."""
-    curve = curve_from_sweep(sweep(counts, part), inclusive, part)
+def best_cut(counts: DataFrame, inclusive: bool, part: Sequence[str] = RUN, swept: DataFrame | None = None) -> DataFrame:
+    """(part, threshold, mcc, tp, fp, fn, tn) of the best distinct-score cut.
+
+    ``swept`` may pass an already computed (and materialised) sweep of ``counts``.
+    """
+    curve = curve_from_sweep(sweep(counts, part) if swept is None else swept, inclusive, part)
     return pick_best(curve, "threshold", True, part).select(*part, "threshold", "mcc", *COUNTS)
 
 
@@ -109,14 +112,14 @@ def blended(excl: DataFrame, grid: DataFrame, counts: DataFrame, part: Sequence[
     return cuts.join(at, part).select(*part, "t_excl", "t_grid", "threshold", "mcc", *COUNTS)
 
 
-def all_cuts(counts: DataFrame, part: Sequence[str] = RUN) -> DataFrame:
+def all_cuts(counts: DataFrame, part: Sequence[str] = RUN, swept: DataFrame | None = None) -> DataFrame:
     """Every tuned cut per run with its MCC, sharing one sweep for both sweeps.
 
     Columns: part, t_incl, mcc_incl, t_excl, mcc_excl, t_grid, mcc_grid,
     t_blend, mcc_blend.
     """
     part = list(part)
-    swept = sweep(counts, part)
+    swept = sweep(counts, part) if swept is None else swept
     incl = pick_best(curve_from_sweep(swept, True, part), "threshold", True, part)
     excl = pick_best(curve_from_sweep(swept, False, part), "threshold", True, part)
     grid = best_grid(counts, part)

@@ -23,7 +23,7 @@ from faultsift.operators import metrics as mt
 from faultsift.operators import thresholds as th
 from faultsift.operators.ordering import ordered_positions
 from faultsift.operators.rowcut import row_cut_best
-from faultsift.session import fresh_dir
+from faultsift.session import fresh_dir, shared_dir
 from faultsift.sources import exports, runs as rs
 from faultsift.sources.tables import HOLDOUT_PREDS, ROSTER, RUNS, SUBMISSION_PREDS, read_table
 
@@ -57,6 +57,22 @@ def _run_ids(preds: DataFrame) -> DataFrame:
     return preds.select("run_id").distinct()
 
 
+def counts_of(holdout: DataFrame) -> DataFrame:
+    """Positives and negatives per run and distinct score, written once.
+
+    Every sweep, grid and blend reads this small table several times; writing it
+    to the shared checkpoint folder means the raw score rows are scanned and
+    deduplicated once, and a lost executor recomputes nothing upstream of it.
+    """
+    shared_dir(holdout.sparkSession)
+    return mt.score_counts(holdout).checkpoint()
+
+
+def sweep_of(counts: DataFrame) -> DataFrame:
+    """The running sums over ``counts``, written once for the curves and AUC."""
+    return mt.sweep(counts).checkpoint()
+
+
 def newest_scores(submission: DataFrame) -> DataFrame:
     """One score per Id: (Id, score), identical repeats once, NaN as null.
 
@@ -173,19 +189,18 @@ def holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 def auc_per_run(spark: SparkSession, root: str) -> DataFrame:
     preds = _holdout(spark, root)
-    auc = mt.roc_auc(mt.score_counts(ho.holdout_set(preds)))
+    auc = mt.roc_auc(counts_of(ho.holdout_set(preds)))
     return _run_ids(preds).join(auc, "run_id", "left").na.fill(0, ["positives", "negatives"])
 
 
 def binned_auc(spark: SparkSession, root: str, max_bins: int = 1000) -> DataFrame:
-    return mt.binned_auc(mt.score_counts(ho.holdout_set(_holdout(spark, root))), max_bins)
+    return mt.binned_auc(counts_of(ho.holdout_set(_holdout(spark, root))), max_bins)
 
 
 def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Every run ranked by holdout AUC, with its best exclusive cut and MCC."""
     preds = _holdout(spark, root)
-    counts = mt.score_counts(ho.holdout_set(preds))
-    swept = mt.sweep(counts)
+    swept = sweep_of(counts_of(ho.holdout_set(preds)))
     auc = mt.auc_from_sweep(swept)
     best = th.pick_best(mt.curve_from_sweep(swept, False), "threshold", True)
     invalid = ho.left_out_rows(preds).groupBy("run_id").agg(F.count(F.lit(1)).alias("n_invalid"))
@@ -205,12 +220,13 @@ def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def threshold_comparison_per_run(spark: SparkSession, root: str) -> DataFrame:
-    return th.all_cuts(mt.score_counts(ho.holdout_set(_holdout(spark, root))))
+    counts = counts_of(ho.holdout_set(_holdout(spark, root)))
+    return th.all_cuts(counts, swept=sweep_of(counts))
 
 
 def threshold_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Every run's scoring rows decided at that run's own best exclusive cut."""
-    cuts = th.best_cut(mt.score_counts(ho.holdout_set(_holdout(spark, root))), inclusive=False)
+    cuts = th.best_cut(counts_of(ho.holdout_set(_holdout(spark, root))), inclusive=False)
     rows = _submission(spark, root).dropDuplicates(["run_id", "Id", "probabilities"])
     scored = rows.select("run_id", "Id", failure_score("probabilities").alias("score"))
     joined = scored.join(cuts.select("run_id", "threshold"), "run_id")
@@ -219,7 +235,7 @@ def threshold_decisions(spark: SparkSession, root: str) -> DataFrame:
 
 def submission_decision_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per run: scoring units with a score, and how many its blended cut flags."""
-    counts = mt.score_counts(ho.holdout_set(_holdout(spark, root)))
+    counts = counts_of(ho.holdout_set(_holdout(spark, root)))
     excl = th.best_cut(counts, inclusive=False)
     grid = th.best_grid(counts)
     cut = th.blended(excl, grid, counts).select("run_id", "threshold")
@@ -244,7 +260,7 @@ def submission_decision_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def holdout_auc(spark: SparkSession, root: str) -> DataFrame:
     rid = _newest_id(spark, root)
-    counts = mt.score_counts(ho.holdout_set(rs.only_run(_holdout(spark, root), rid)))
+    counts = counts_of(ho.holdout_set(rs.only_run(_holdout(spark, root), rid)))
     auc = mt.roc_auc(counts)
     newest = rs.newest_run(_runs(spark, root)).select("run_id")
     return newest.join(auc, "run_id", "left").na.fill(0, ["positives", "negatives"]).select(
@@ -253,7 +269,7 @@ def holdout_auc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mcc_curve(spark: SparkSession, root: str, inclusive: bool) -> DataFrame:
-    counts = mt.score_counts(_newest_holdout_set(spark, root))
+    counts = counts_of(_newest_holdout_set(spark, root))
     return mt.mcc_curve(counts, inclusive).select("threshold", "tp", "fp", "fn", "tn", "mcc")
 
 
@@ -266,29 +282,29 @@ def mcc_curve_inclusive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_threshold_inclusive(spark: SparkSession, root: str) -> DataFrame:
-    counts = mt.score_counts(_newest_holdout_set(spark, root))
+    counts = counts_of(_newest_holdout_set(spark, root))
     return th.best_cut(counts, inclusive=True).drop("run_id")
 
 
 def best_threshold_exclusive(spark: SparkSession, root: str) -> DataFrame:
-    counts = mt.score_counts(_newest_holdout_set(spark, root))
+    counts = counts_of(_newest_holdout_set(spark, root))
     return th.best_cut(counts, inclusive=False).drop("run_id")
 
 
 def best_threshold_grid(spark: SparkSession, root: str) -> DataFrame:
-    counts = mt.score_counts(_newest_holdout_set(spark, root))
+    counts = counts_of(_newest_holdout_set(spark, root))
     return th.best_grid(counts).drop("run_id")
 
 
 def blended_threshold(spark: SparkSession, root: str) -> DataFrame:
-    counts = mt.score_counts(_newest_holdout_set(spark, root))
+    counts = counts_of(_newest_holdout_set(spark, root))
     return th.blended(th.best_cut(counts, False), th.best_grid(counts), counts).drop("run_id")
 
 
 def row_cut_threshold(spark: SparkSession, root: str) -> DataFrame:
     """The original row-by-row sweep on the newest run, beside the MCC its cut
     really reaches when applied as ``score > threshold``."""
-    counts = mt.score_counts(_newest_holdout_set(spark, root))
+    counts = counts_of(_newest_holdout_set(spark, root))
     best = row_cut_best(counts)
     real = th.counts_at(counts, best.select("run_id", "threshold")).select("run_id", F.col("mcc").alias("mcc_at_threshold"))
     return best.join(real, "run_id").select("run_id", "threshold", "mcc", "position", "mcc_at_threshold", "tp", "fp", "fn", "tn")
@@ -303,10 +319,10 @@ def score_order(spark: SparkSession, root: str) -> DataFrame:
 def latest_run_report(spark: SparkSession, root: str) -> DataFrame:
     """One row: the newest run's holdout AUC and its four tuned cuts with MCC."""
     rid = _newest_id(spark, root)
-    hs = ho.holdout_set(rs.only_run(_holdout(spark, root), rid))
-    counts = mt.score_counts(hs)
-    auc = mt.roc_auc(counts)
-    cuts = th.all_cuts(counts)
+    counts = counts_of(ho.holdout_set(rs.only_run(_holdout(spark, root), rid)))
+    swept = sweep_of(counts)
+    auc = mt.auc_from_sweep(swept)
+    cuts = th.all_cuts(counts, swept=swept)
     newest = rs.newest_run(_runs(spark, root)).select("run_id")
     out = newest.join(auc, "run_id", "left").join(cuts, "run_id", "left").na.fill(0, ["positives", "negatives"])
     return out.select(
