@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultsift.functions.scores import mcc
-from faultsift.operators.ordering import running_totals
+from faultsift.operators.ordering import percentile_edges, running_totals
 
 RUN = ("run_id",)
 
@@ -137,7 +137,7 @@ def binned_auc(counts: DataFrame, max_bins: int = 1000, part: Sequence[str] = RU
     the final ordered pass is bounded regardless of data size.
     """
     probs = [i / max_bins for i in range(1, max_bins)]
-    edges = counts.groupBy(*part).agg(F.percentile_approx("score", probs, 10000).alias("_e"))
+    edges = percentile_edges(counts, list(part), "score", probs, "_e")
     bins = (
         counts.join(edges, list(part))
         .withColumn("_bin", F.size(F.filter(F.col("_e"), lambda e: e < F.col("score"))))

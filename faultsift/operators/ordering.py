@@ -3,9 +3,9 @@
 A plain ``Window.partitionBy(run).orderBy(score)`` puts a whole run into one task,
 and one run may hold a large share of all rows. Here each group's value range is
 cut into buckets at approximate percentiles (a mergeable sketch, so no group is
-gathered), the window runs per (group, bucket), and each bucket adds the broadcast
-totals of the buckets before it. The edges only balance the work; they never
-change the result.
+gathered), the window runs per (group, bucket), and each bucket adds the totals of
+the buckets before it. The edges only balance the work; they never change the
+result, provided every use sees the same edges, which is why they are written once.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultsift.session import shared_dir
+
 DEFAULT_BUCKETS = 64
 
 
@@ -22,10 +24,25 @@ def _probs(buckets: int) -> list[float]:
     return [i / buckets for i in range(1, buckets)]
 
 
+def percentile_edges(df: DataFrame, part: Sequence[str], value: str, probs: Sequence[float], name: str,
+                     accuracy: int = 10000) -> DataFrame:
+    """Approximate percentiles of ``value`` per group, computed once and written.
+
+    Sketch merging follows shuffle fetch order, so two evaluations of the same
+    percentile plan can differ slightly. Every bucket assignment must see the same
+    edges, so they are materialised with a reliable checkpoint (one small row per
+    group) before any use.
+    """
+    shared_dir(df.sparkSession)
+    if not probs:
+        edges = df.select(*part).distinct().withColumn(name, F.array().cast("array<double>"))
+    else:
+        edges = df.groupBy(*part).agg(F.percentile_approx(value, list(probs), accuracy).alias(name))
+    return edges.checkpoint()
+
+
 def _edges(df: DataFrame, part: Sequence[str], value: str, buckets: int, name: str) -> DataFrame:
-    if buckets <= 1:
-        return df.select(*part).distinct().withColumn(name, F.array().cast("array<double>"))
-    return df.groupBy(*part).agg(F.percentile_approx(value, _probs(buckets), 10000).alias(name))
+    return percentile_edges(df, part, value, _probs(buckets), name)
 
 
 def _count_below(edges: str, value: Column) -> Column:
