@@ -138,3 +138,33 @@ def decide(scored: DataFrame, cut: str = "threshold", score: str = "score", out:
     return scored.withColumn(
         out, F.when(s.isNull() | F.isnan(s) | F.col(cut).isNull(), F.lit(None)).otherwise((s > F.col(cut)).cast("int"))
     )
+
+
+def cut_stability(holdout: DataFrame, resamples: int = 20, seed: int = 17, part: Sequence[str] = RUN) -> DataFrame:
+    """How much the best exclusive cut moves between halves of each run's holdout.
+
+    Each of ``resamples`` rounds splits every run's holdout rows in two by MD5 of
+    '<seed>:<round>:<Id>' and tunes the exclusive cut on each half. Rows are
+    replicated once per round (a fixed factor), every (run, round, half) is one
+    group of the ordinary sweep, and the spread of the cuts is aggregated per run:
+    (part, halves, t_min, t_max, t_mean, t_stddev, mcc_mean).
+    """
+    part = list(part)
+    rounds = F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("resample")
+    tagged = holdout.select(*part, "Id", "label", "score", rounds)
+    key = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("resample").cast("string"), F.col("Id").cast("string")))
+    tagged = tagged.withColumn("half", (F.substring(key, 1, 1) < F.lit("8")).cast("int"))
+    groups = [*part, "resample", "half"]
+    label = F.col("label")
+    counts = tagged.groupBy(*groups, "score").agg(
+        F.count_if(label == 1.0).alias("pos"), F.count_if(label == 0.0).alias("neg")
+    )
+    cuts = best_cut(counts, inclusive=False, part=groups)
+    return cuts.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("halves"),
+        F.min("threshold").alias("t_min"),
+        F.max("threshold").alias("t_max"),
+        F.avg("threshold").alias("t_mean"),
+        F.stddev_samp("threshold").alias("t_stddev"),
+        F.avg("mcc").alias("mcc_mean"),
+    )

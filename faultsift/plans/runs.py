@@ -224,6 +224,18 @@ def threshold_comparison_per_run(spark: SparkSession, root: str) -> DataFrame:
     return th.all_cuts(counts, swept=sweep_of(counts))
 
 
+def threshold_stability(spark: SparkSession, root: str, resamples: int = 20, seed: int = 17) -> DataFrame:
+    """Per run: the tuned exclusive cut on the whole holdout beside its spread over
+    seeded halves of the holdout, a check of how far a cut can be trusted."""
+    shared_dir(spark)
+    hs = ho.holdout_set(_holdout(spark, root)).checkpoint()
+    full = th.best_cut(counts_of(hs), inclusive=False).select("run_id", F.col("threshold").alias("t_full"))
+    spread = th.cut_stability(hs, resamples, seed)
+    return full.join(spread, "run_id").select(
+        "run_id", "t_full", F.col("halves").cast("int").alias("halves"), "t_min", "t_max", "t_mean", "t_stddev", "mcc_mean"
+    )
+
+
 def threshold_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Every run's scoring rows decided at that run's own best exclusive cut."""
     cuts = th.best_cut(counts_of(ho.holdout_set(_holdout(spark, root))), inclusive=False)

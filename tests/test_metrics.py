@@ -135,3 +135,28 @@ def test_binned_auc_is_close_to_exact(spark):
     row = mt.binned_auc(counts, 50).first()
     assert row["bins"] <= 50
     assert abs(row["auc"] - exact) <= 0.02
+
+
+def test_cut_stability_matches_brute_force(spark):
+    rnd = random.Random(11)
+    rows = [("r", i, float(rnd.random() < 0.2), round(rnd.random(), 2)) for i in range(120)]
+    hs = ho.holdout_set(preds(spark, rows))
+    got = th.cut_stability(hs, resamples=3, seed=5).first()
+    halves = {}
+    from pyspark.sql import functions as F
+
+    key = F.md5(F.concat_ws(":", F.lit("5"), F.col("k").cast("string"), F.col("Id").cast("string")))
+    tagged = hs.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(2)))).withColumn(
+        "half", (F.substring(key, 1, 1) < F.lit("8")).cast("int")
+    )
+    for r in tagged.collect():
+        halves.setdefault((r["k"], r["half"]), []).append((r["score"], int(r["label"])))
+    cuts = []
+    for group in halves.values():
+        scores = [s for s, _ in group]
+        labels = [y for _, y in group]
+        cuts.append(best(sorted(set(scores)), scores, labels, False, highest=True))
+    assert got["halves"] == len(cuts)
+    assert abs(got["t_min"] - min(c[1] for c in cuts)) < 1e-12
+    assert abs(got["t_max"] - max(c[1] for c in cuts)) < 1e-12
+    assert abs(got["mcc_mean"] - sum(c[0] for c in cuts) / len(cuts)) < 1e-9
