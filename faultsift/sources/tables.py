@@ -9,6 +9,7 @@ either an explicit schema or type inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Measurement, clock, side, roster and model-run tables of the project.
@@ -32,14 +33,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a CSV file or folder with a header line.
 
-    With a schema, header names are checked against it (``enforceSchema`` off), so
-    reordered columns are bound by name rather than silently by position. Without
-    one, types are inferred per file, which costs an extra pass and can give train
-    and scoring files different types; pass a schema at scale.
+    With a schema, every column is read as text and bound by its header name, then
+    cast to the schema's type: reordered columns land correctly and no inference
+    pass is needed (a missing column raises). Without one, types are inferred per
+    file, which costs an extra pass and can give train and scoring files
+    different types; pass a schema at scale.
     """
     reader = spark.read.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    raw = reader.option("inferSchema", False).csv(path)
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks columns {missing}")
+    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
