@@ -44,6 +44,15 @@ PAIRS = {
     "feature_dedup": (build.feature_dedup, build_sql.FEATURE_DEDUP),
     "dedup_label_conflicts": (build.dedup_label_conflicts, build_sql.DEDUP_LABEL_CONFLICTS),
     "join_loss_report": (build.join_loss_report, build_sql.JOIN_LOSS_REPORT),
+    "sentinel_fill": (build.sentinel_fill, build_sql.SENTINEL_FILL),
+    "date_feature_vectors": (build.date_feature_vectors, build_sql.DATE_FEATURE_VECTORS),
+    "numeric_feature_vectors": (build.numeric_feature_vectors, build_sql.NUMERIC_FEATURE_VECTORS),
+    "training_rows_build": (build.training_rows_build, build_sql.TRAINING_ROWS_BUILD),
+    "scoring_rows_build": (build.scoring_rows_build, build_sql.SCORING_ROWS_BUILD),
+    "dedup_row_counts": (build.dedup_row_counts, build_sql.DEDUP_ROW_COUNTS),
+    "feature_column_list": (build.feature_column_list, build_sql.FEATURE_COLUMN_LIST),
+    "feature_columns_by_substring": (build.feature_columns_by_substring, build_sql.FEATURE_COLUMNS_BY_SUBSTRING),
+    "train_test_schema_alignment": (build.train_test_schema_alignment, build_sql.TRAIN_TEST_SCHEMA_ALIGNMENT),
 }
 
 
