@@ -35,3 +35,12 @@ def test_inferred_empty_column_is_string_and_excluded(spark, tmp_path):
     assert filled.where(F.col("Id") == 8).first()["L0_S0_D1"] == 9999999.0
     empty = pp.empty_columns("dates", df).collect()
     assert [(r["column_name"], r["data_type"]) for r in empty] == [("L3_S46_D4135", "string")]
+
+
+def test_all_nan_column_and_empty_table_count_as_empty(spark):
+    df = spark.createDataFrame(
+        [(1, float("nan"), 1.0), (2, None, float("nan"))], "Id long, a double, b double"
+    )
+    assert [r["column_name"] for r in pp.empty_columns("t", df).collect()] == ["a"]
+    empty = spark.createDataFrame([], "Id long, a double")
+    assert sorted(r["column_name"] for r in pp.empty_columns("t", empty).collect()) == ["Id", "a"]
