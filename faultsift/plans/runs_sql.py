@@ -66,14 +66,19 @@ in_best AS (
     WHERE m.mcc >= b - 1e-12) WHERE r = 1
 ),
 grid AS (SELECT CAST(i AS INTEGER) AS grid_index, 0.1 + CAST(i AS DOUBLE) * (0.4 / 499) AS threshold FROM range(500) t(i)),
+cells AS (
+  SELECT run_id, (SELECT count(*) FROM grid g WHERE g.threshold < sc.score) AS cell, sum(pos) AS p, sum(neg) AS n
+  FROM sc GROUP BY ALL
+),
+pts AS (SELECT run_id, CAST(unnest(range(500)) AS INTEGER) AS grid_index FROM (SELECT DISTINCT run_id FROM sc)),
+tot AS (SELECT run_id, sum(pos) AS all_p, sum(neg) AS all_n FROM sc GROUP BY run_id),
 gc AS (
-  SELECT r.run_id, g.grid_index, g.threshold,
-         coalesce(sum(s.pos) FILTER (WHERE s.score > g.threshold), 0) AS tp,
-         coalesce(sum(s.neg) FILTER (WHERE s.score > g.threshold), 0) AS fp,
-         coalesce(sum(s.pos) FILTER (WHERE s.score <= g.threshold), 0) AS fn,
-         coalesce(sum(s.neg) FILTER (WHERE s.score <= g.threshold), 0) AS tn
-  FROM (SELECT DISTINCT run_id FROM sc) r CROSS JOIN grid g JOIN sc s ON s.run_id = r.run_id
-  GROUP BY r.run_id, g.grid_index, g.threshold
+  SELECT q.run_id, q.grid_index, g.threshold,
+         t.all_p - sum(coalesce(c.p, 0)) OVER w AS tp, t.all_n - sum(coalesce(c.n, 0)) OVER w AS fp,
+         sum(coalesce(c.p, 0)) OVER w AS fn, sum(coalesce(c.n, 0)) OVER w AS tn
+  FROM pts q JOIN tot t USING (run_id) JOIN grid g USING (grid_index)
+  LEFT JOIN cells c ON c.run_id = q.run_id AND c.cell = q.grid_index
+  WINDOW w AS (PARTITION BY q.run_id ORDER BY q.grid_index ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ),
 gm AS (SELECT *, {MCC} AS mcc FROM gc),
 grid_best AS (
