@@ -1,11 +1,10 @@
-"""The original sweep over sorted rows, which also cuts between equal scores.
+"""The sweep over sorted rows, which also cuts between equal scores.
 
-The decision job's first sweep walked the holdout rows in ascending score order
-and evaluated MCC after every row, including between rows with the same score, so
-it could report an MCC that no threshold reaches. This module reproduces that
-sweep exactly, with a fixed order among equal scores: failures after passes,
-which is the most favourable order and so the upper bound the original could
-report. It needs no row-level sort: inside one group of equal scores MCC is
+A per-row sweep walks the holdout rows in ascending score order and evaluates MCC
+after every row, including between rows with the same score, so it can report an
+MCC that no threshold reaches. This module computes that sweep exactly, with a
+fixed order among equal scores: failures after passes, which is the most
+favourable order and so the upper bound such a sweep can report. It needs no row-level sort: inside one group of equal scores MCC is
 ``(a + b j) / sqrt((c - j)(d + j))`` in the number j of rows cut, whose single
 stationary point is solved in closed form, so each group checks at most four
 candidate cuts per stretch of passes and of failures.
@@ -37,7 +36,7 @@ def _stretch(n: Column, a: Column, b: Column, c: Column, d: Column, counts) -> C
 def row_cut_best(counts: DataFrame, part: Sequence[str] = RUN) -> DataFrame:
     """(part, threshold, mcc, position, tp, fp, fn, tn) of the best row cut.
 
-    Ties in MCC go to the later cut, as in the original loop; the final cut, all
+    Ties in MCC go to the later cut; the final cut, all
     rows below, scores 0, so the result is never negative.
     """
     part = list(part)

@@ -314,7 +314,7 @@ def blended_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_cut_threshold(spark: SparkSession, root: str) -> DataFrame:
-    """The original row-by-row sweep on the newest run, beside the MCC its cut
+    """The row-by-row sweep on the newest run, beside the MCC its cut
     really reaches when applied as ``score > threshold``."""
     counts = counts_of(_newest_holdout_set(spark, root))
     best = row_cut_best(counts)

@@ -2,7 +2,7 @@
 
 Tables live as ``<root>/<name>.parquet``. Parquet scans get filter pushdown and
 column pruning from Catalyst; callers select only the columns they need.
-CSV input, as the original competition files came, is read with a header and
+CSV input is read with a header and
 either an explicit schema or type inference.
 """
 

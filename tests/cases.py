@@ -60,7 +60,7 @@ def auc(scores, labels):
 
 
 def row_sweep(scores, labels):
-    """The original row-by-row sweep, failures after passes among equal scores."""
+    """The row-by-row sweep, failures after passes among equal scores."""
     order = sorted(range(len(scores)), key=lambda i: (scores[i], labels[i]))
     P = sum(labels)
     N = len(labels) - P
