@@ -236,6 +236,35 @@ def threshold_stability(spark: SparkSession, root: str, resamples: int = 20, see
     )
 
 
+def decision_rule_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: scoring units flagged by its tuned inclusive cut when applied with
+    ``>=`` (as it was tuned) and with ``>``; they differ by the units scored exactly
+    at the cut, which matters for scores that tie often (forest votes)."""
+    cuts = th.best_cut(counts_of(ho.holdout_set(_holdout(spark, root))), inclusive=True)
+    s = failure_score("probabilities")
+    per_unit = (
+        _submission(spark, root)
+        .select("run_id", "Id", s.alias("score"))
+        .where(F.col("score").isNotNull() & ~F.isnan("score"))
+        .join(cuts.select("run_id", "threshold"), "run_id")
+        .groupBy("run_id", "Id")
+        .agg(
+            F.max((F.col("score") >= F.col("threshold")).cast("int")).alias("ge"),
+            F.max((F.col("score") > F.col("threshold")).cast("int")).alias("gt"),
+        )
+    )
+    flagged = per_unit.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.sum("ge").cast("long").alias("flagged_inclusive"),
+        F.sum("gt").cast("long").alias("flagged_exclusive"),
+    )
+    runs = _runs(spark, root).select("run_id", "model")
+    return runs.join(cuts.select("run_id", F.col("threshold").alias("t_incl")), "run_id").join(flagged, "run_id").select(
+        "run_id", "model", "t_incl", "scored", "flagged_inclusive", "flagged_exclusive",
+        (F.col("flagged_inclusive") - F.col("flagged_exclusive")).alias("gap"),
+    )
+
+
 def threshold_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Every run's scoring rows decided at that run's own best exclusive cut."""
     cuts = th.best_cut(counts_of(ho.holdout_set(_holdout(spark, root))), inclusive=False)

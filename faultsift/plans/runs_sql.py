@@ -277,3 +277,18 @@ FROM a"""
 RUN_PARTITIONED_WRITE = """
 SELECT DISTINCT s.run_id, r.run_ts, s.Id, s.probabilities, s.probabilities[2] AS score
 FROM submission_preds s JOIN runs r USING (run_id)"""
+
+DECISION_RULE_GAP = f"""{_WITH},
+s AS (
+  SELECT DISTINCT run_id, Id, probabilities[2] AS score FROM submission_preds
+  WHERE probabilities[2] IS NOT NULL AND NOT isnan(probabilities[2])
+),
+f AS (
+  SELECT b.run_id, b.threshold, count(DISTINCT s.Id) AS scored,
+         count(DISTINCT s.Id) FILTER (WHERE s.score >= b.threshold) AS flagged_inclusive,
+         count(DISTINCT s.Id) FILTER (WHERE s.score > b.threshold) AS flagged_exclusive
+  FROM in_best b JOIN s USING (run_id) GROUP BY b.run_id, b.threshold
+)
+SELECT r.run_id, r.model, f.threshold AS t_incl, f.scored, f.flagged_inclusive, f.flagged_exclusive,
+       f.flagged_inclusive - f.flagged_exclusive AS gap
+FROM runs r JOIN f USING (run_id)"""

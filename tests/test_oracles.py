@@ -37,6 +37,7 @@ PAIRS = {
     "probability_export": (runs.probability_export, runs_sql.PROBABILITY_EXPORT),
     "decision_export": (runs.decision_export, runs_sql.DECISION_EXPORT),
     "decision_job": (runs.decision_job, runs_sql.DECISION_JOB),
+    "decision_rule_gap": (runs.decision_rule_gap, runs_sql.DECISION_RULE_GAP),
     "run_partitioned_write": (runs.run_partitioned_write, runs_sql.RUN_PARTITIONED_WRITE),
     "side_key_repeats": (build.side_key_repeats, build_sql.SIDE_KEY_REPEATS),
     "side_tables_combined": (build.side_tables_combined, build_sql.SIDE_TABLES_COMBINED),
