@@ -48,21 +48,29 @@ def model_feature_columns(numeric: DataFrame, happy: DataFrame, magic: DataFrame
 
 
 def feature_column_list(spark: SparkSession, root: str) -> DataFrame:
+    """Feature columns of each input table in vector order, leaving out the key, the label and
+    the excluded clock column by exact name."""
     names = (TRAIN_NUMERIC, TRAIN_DATE, HAPPY, MAGIC)
     return pp.column_listing(spark, dict(zip(names, _read(spark, root, *names))), pp.feature_columns)
 
 
 def feature_columns_by_substring(spark: SparkSession, root: str) -> DataFrame:
+    """Feature columns picked by dropping every column whose name contains an excluded token,
+    so a name that merely contains "Id" is dropped too."""
     names = (TRAIN_NUMERIC, TRAIN_DATE, HAPPY, MAGIC)
     return pp.column_listing(spark, dict(zip(names, _read(spark, root, *names))), pp.feature_columns_by_substring)
 
 
 def train_test_schema_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Stored type and position of every column in each training/scoring pair, so one fitted
+    transform is only applied where both sides agree."""
     trn, tsn, trd, tsd = _read(spark, root, TRAIN_NUMERIC, TEST_NUMERIC, TRAIN_DATE, TEST_DATE)
     return pp.schema_alignment(spark, {"numeric": (trn, tsn), "date": (trd, tsd)})
 
 
 def empty_column_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the four measurement and clock tables with no usable value, which vector
+    assembly cannot take."""
     names = (TRAIN_NUMERIC, TEST_NUMERIC, TRAIN_DATE, TEST_DATE)
     parts = [pp.empty_columns(n, df) for n, df in zip(names, _read(spark, root, *names))]
     out = parts[0]
@@ -75,6 +83,8 @@ def empty_column_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def side_key_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Side-table ids that occur more than once, with how many distinct rows they carry; each
+    repeat multiplies rows in the inner joins."""
     happy, magic = _read(spark, root, HAPPY, MAGIC)
     return pp.side_key_repeats(HAPPY, happy).unionByName(pp.side_key_repeats(MAGIC, magic))
 
@@ -86,6 +96,8 @@ def side_tables_combined(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_loss_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and ids kept after each inner join of the feature build, for training and scoring
+    units, and the ids each join loses."""
     trn, tsn, trd, tsd, happy, magic = _read(spark, root, TRAIN_NUMERIC, TEST_NUMERIC, TRAIN_DATE, TEST_DATE, HAPPY, MAGIC)
     def steps(dates):
         return [("happy", happy), ("magic", magic), ("dates", dates)]
@@ -105,6 +117,7 @@ def sentinel_fill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every unit's clock columns as one filled array, for training and scoring units."""
     trd, tsd = _read(spark, root, TRAIN_DATE, TEST_DATE)
     cols = pp.feature_columns(trd)
     def pick(df, name):
@@ -114,6 +127,7 @@ def date_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def numeric_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each labelled unit's measurements, happy and magic side features as one filled array."""
     trn, happy, magic = _read(spark, root, TRAIN_NUMERIC, HAPPY, MAGIC)
     cols = model_feature_columns(trn, happy, magic)
     joined = pp.inner_chain(trn, [happy, magic])
@@ -139,6 +153,8 @@ def date_pca_fit(spark: SparkSession, root: str, k_max: int = PCA_K_FOREST) -> D
 
 
 def date_pca_projection(spark: SparkSession, root: str, k_max: int = PCA_K_FOREST) -> DataFrame:
+    """Training and scoring units' filled clocks projected on components fitted on training
+    clocks only."""
     trd, tsd = _read(spark, root, TRAIN_DATE, TEST_DATE)
     dc = fit_date_components(trd, k_max)
     def pick(df, name):
@@ -148,6 +164,7 @@ def date_pca_projection(spark: SparkSession, root: str, k_max: int = PCA_K_FORES
 
 
 def component_join(spark: SparkSession, root: str, k_max: int = PCA_K_FOREST) -> DataFrame:
+    """Labelled units with their clock components attached by key; units without clocks drop out."""
     trn, trd = _read(spark, root, TRAIN_NUMERIC, TRAIN_DATE)
     dc = fit_date_components(trd, k_max)
     return trn.select("Id", "Response").join(components_frame(dc, trd), "Id")
@@ -163,6 +180,8 @@ def model_rows(
 
 
 def feature_vectors_with_components(spark: SparkSession, root: str, k_max: int = PCA_K_FOREST) -> DataFrame:
+    """The full model input of each joined labelled unit: filled measurements, side features,
+    then its clock components."""
     trn, happy, magic, trd = _read(spark, root, TRAIN_NUMERIC, HAPPY, MAGIC, TRAIN_DATE)
     dc = fit_date_components(trd, k_max)
     rows, _ = model_rows(trn, happy, magic, trd, dc, model_feature_columns(trn, happy, magic))
@@ -208,6 +227,8 @@ def scoring_rows_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled units collapsed by identical measurements to the lowest Id and its label, with
+    the number of copies."""
     (trn,) = _read(spark, root, TRAIN_NUMERIC)
     kept = pp.dedup_lowest(trn, [pp.raw_array(pp.feature_columns(trn)).alias("f")])
     return kept.select(F.col("_k.Id").alias("Id"), F.col("_k.Response").alias("Response"), "copies")
@@ -238,5 +259,6 @@ def dedup_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, root: str, seed: int = 451) -> DataFrame:
+    """Every labelled unit with its seeded 80/20 holdout flag (MD5 of "<seed>:<Id>")."""
     (trn,) = _read(spark, root, TRAIN_NUMERIC)
     return trn.select("Id", "Response", in_holdout("Id", seed).alias("in_holdout"))

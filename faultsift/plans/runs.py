@@ -158,18 +158,21 @@ def score_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Failures and passes in each run's holdout set, the totals every metric starts from."""
     preds = _holdout(spark, root)
     bal = mt.class_balance(ho.holdout_set(preds))
     return _run_ids(preds).join(bal, "run_id", "left").na.fill(0, ["n", "positives", "negatives"])
 
 
 def confusion_at_threshold(spark: SparkSession, root: str, t: float = 0.5) -> DataFrame:
+    """True and false positives and negatives of every run's holdout at one cut (score > t)."""
     preds = _holdout(spark, root)
     conf = mt.confusion_at(ho.holdout_set(preds), t)
     return _run_ids(preds).join(conf, "run_id", "left").na.fill(0, ["tp", "fp", "fn", "tn"])
 
 
 def mcc_at_threshold(spark: SparkSession, root: str, t: float = 0.5) -> DataFrame:
+    """Matthews correlation of every run's holdout decisions at one cut (score > t)."""
     conf = mt.with_mcc(confusion_at_threshold(spark, root, t))
     return conf.select("run_id", "mcc")
 
@@ -188,12 +191,14 @@ def holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def auc_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ROC AUC of every run's holdout scores, ties counting half, to compare runs."""
     preds = _holdout(spark, root)
     auc = mt.roc_auc(counts_of(ho.holdout_set(preds)))
     return _run_ids(preds).join(auc, "run_id", "left").na.fill(0, ["positives", "negatives"])
 
 
 def binned_auc(spark: SparkSession, root: str, max_bins: int = 1000) -> DataFrame:
+    """ROC AUC of every run from at most ``max_bins`` score bins; cheaper, with a bounded error."""
     return mt.binned_auc(counts_of(ho.holdout_set(_holdout(spark, root))), max_bins)
 
 
@@ -220,6 +225,7 @@ def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def threshold_comparison_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """Inclusive, exclusive, grid and blended cuts of every run, each with the MCC it reaches."""
     counts = counts_of(ho.holdout_set(_holdout(spark, root)))
     return th.all_cuts(counts, swept=sweep_of(counts))
 
@@ -300,6 +306,7 @@ def submission_decision_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ROC AUC of the newest run's holdout scores."""
     rid = _newest_id(spark, root)
     counts = counts_of(ho.holdout_set(rs.only_run(_holdout(spark, root), rid)))
     auc = mt.roc_auc(counts)
@@ -310,34 +317,41 @@ def holdout_auc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mcc_curve(spark: SparkSession, root: str, inclusive: bool) -> DataFrame:
+    """Confusion counts and MCC of the newest run at every distinct score used as a cut."""
     counts = counts_of(_newest_holdout_set(spark, root))
     return mt.mcc_curve(counts, inclusive).select("threshold", "tp", "fp", "fn", "tn", "mcc")
 
 
 def mcc_curve_exclusive(spark: SparkSession, root: str) -> DataFrame:
+    """The newest run's MCC curve with failure predicted when score > cut."""
     return mcc_curve(spark, root, inclusive=False)
 
 
 def mcc_curve_inclusive(spark: SparkSession, root: str) -> DataFrame:
+    """The newest run's MCC curve with failure predicted when score >= cut."""
     return mcc_curve(spark, root, inclusive=True)
 
 
 def best_threshold_inclusive(spark: SparkSession, root: str) -> DataFrame:
+    """The newest run's best MCC cut under score >= cut, highest cut on ties."""
     counts = counts_of(_newest_holdout_set(spark, root))
     return th.best_cut(counts, inclusive=True).drop("run_id")
 
 
 def best_threshold_exclusive(spark: SparkSession, root: str) -> DataFrame:
+    """The newest run's best MCC cut under score > cut, highest cut on ties."""
     counts = counts_of(_newest_holdout_set(spark, root))
     return th.best_cut(counts, inclusive=False).drop("run_id")
 
 
 def best_threshold_grid(spark: SparkSession, root: str) -> DataFrame:
+    """The newest run's best MCC cut among 500 grid points from 0.1 to 0.5, lowest on ties."""
     counts = counts_of(_newest_holdout_set(spark, root))
     return th.best_grid(counts).drop("run_id")
 
 
 def blended_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of the newest run's exclusive and grid cuts, with the MCC reached at the mean itself."""
     counts = counts_of(_newest_holdout_set(spark, root))
     return th.blended(th.best_cut(counts, False), th.best_grid(counts), counts).drop("run_id")
 
@@ -352,6 +366,7 @@ def row_cut_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_order(spark: SparkSession, root: str) -> DataFrame:
+    """The newest run's holdout rows ranked by ascending score (then Id, label), as a sweep reads them."""
     hs = _newest_holdout_set(spark, root)
     ranked = ordered_positions(hs, ["run_id"], "score", ["Id", "label"], "Id")
     return ranked.select("position", "Id", "label", "score")
