@@ -23,7 +23,7 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint folder, so ``DataFrame.checkpoint`` writes there.
     """
     sc = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
+    folder = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not folder and sc.master.startswith("local"):
         # A single-machine session has no cluster to share with: a scratch folder
         # of this run serves, and is recorded so later calls reuse it.
