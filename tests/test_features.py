@@ -93,6 +93,7 @@ def test_wide_tables_fill_assemble_and_reduce(spark):
         *[F.when((F.col("id") + i) % 3 == 0, None).otherwise((F.col("id") * (i + 1)) % 97).cast("double").alias(c)
           for i, c in enumerate(cols)],
     )
-    dc = fit_date_components(df, 150)
-    comps = components_frame(dc, df)
-    assert comps.select(F.size("components")).distinct().first()[0] == 150
+    for k in (150, 400):
+        dc = fit_date_components(df, k)
+        comps = components_frame(dc, df)
+        assert comps.select(F.size("components")).distinct().first()[0] == k

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -19,3 +20,24 @@ def test_no_python_udf(spark, data_dir, query):
     df = query(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+SWEEPS = [runs.threshold_comparison_per_run, runs.score_order, runs.row_cut_threshold, runs.binned_auc,
+          runs.mcc_curve_exclusive]
+
+
+def _window_partition_sizes(df) -> list[int]:
+    """Partition-key lengths of every window operator in the physical plan."""
+    nodes = json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
+    return [len(n.get("partitionSpec", [])) for n in nodes if n.get("class", "").endswith(".WindowExec")]
+
+
+def test_window_check_sees_a_global_window(spark, data_dir):
+    # The run catalogue ranks the small runs table with one global window.
+    assert 0 in _window_partition_sizes(runs.run_catalog(spark, os.path.join(data_dir, "sf0.001")))
+
+
+@pytest.mark.parametrize("query", SWEEPS, ids=lambda q: q.__name__)
+def test_no_window_without_partition_key(spark, data_dir, query):
+    sizes = _window_partition_sizes(query(spark, os.path.join(data_dir, "sf0.001")))
+    assert sizes and 0 not in sizes
