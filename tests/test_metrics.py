@@ -160,3 +160,17 @@ def test_cut_stability_matches_brute_force(spark):
     assert abs(got["t_min"] - min(c[1] for c in cuts)) < 1e-12
     assert abs(got["t_max"] - max(c[1] for c in cuts)) < 1e-12
     assert abs(got["mcc_mean"] - sum(c[0] for c in cuts) / len(cuts)) < 1e-9
+
+
+def test_binned_auc_within_bound_on_saved_runs(spark, data_dir):
+    import os
+
+    from faultsift.plans import runs
+
+    sf = os.path.join(data_dir, "sf0.01")
+    exact = {r["run_id"]: r["auc"] for r in runs.auc_per_run(spark, sf).collect() if r["auc"] is not None}
+    binned = {r["run_id"]: r for r in runs.binned_auc(spark, sf).collect()}
+    assert set(binned) == set(exact)
+    for run, row in binned.items():
+        assert 1 <= row["bins"] <= 1000
+        assert abs(row["auc"] - exact[run]) <= 0.02
