@@ -7,10 +7,10 @@ matches extended:
    in it (winnowing). Equal windows select equal seeds, so two documents that share a
    long enough passage share its seeds, at about one seed per five words.
 2. Seeds of one document only are dropped. For the others, the whole run of windows
-   that select the seed is compared by hash: if all documents agree on it, the match
-   extends over the run both ways and every document but the first repeats it.
-3. Where documents disagree around a shared seed, the match ends nearby: only there the
-   single windows are compared to find how far it reaches.
+   that select the seed is compared by hash with that of the first document: if they
+   agree, the match extends over the run both ways.
+3. Where they disagree around a shared seed, the match ends nearby or is with another
+   document: only there single windows are compared to find how far it reaches.
 4. Overlapping matches join into maximal repeats, whose words are removed.
 
 Every group is reduced to its least document id before it is joined back, so a passage
@@ -31,6 +31,8 @@ from xxhash import xxh64_intdigest
 from faultsift.llm.storage import stored
 
 SEED_WORDS = 5
+#: Words whose seeds are found in one go.
+WORD_SHARE = 100_000
 #: A place packs a window's start and the number of windows in its run into one number.
 _RUN = 64
 
@@ -61,36 +63,61 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
-def seeds(words: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each selected seed's hash, the hash of its run of windows, and the run's place."""
-    hashes = _hashes(words)
+def _last_least(values: np.ndarray, span: int) -> np.ndarray:
+    """The place of the least of every ``span`` consecutive values, the last one if several are equal."""
+    places, size = np.arange(len(values)), 1
+    while size < span:
+        step = min(size, span - size)
+        left, right = places[:-step], places[step:]
+        places = np.where(values[right] <= values[left], right, left)
+        size += step
+    return places
+
+
+def seeds(hashes: np.ndarray, length: int, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Seeds of documents that lie one after another in ``hashes``, ``sizes`` words each.
+
+    Returns each seed's document number and hash, the hash of its run of windows, and
+    the run's place in the document.
+    """
+    ends = np.cumsum(sizes)
+    starts = np.concatenate([np.arange(e - n, e - length + 1) for e, n in zip(ends, sizes)])  # no window leaves its document
     size = min(SEED_WORDS, length)
     grams = _groups(hashes, size, 1)
-    span = length - size + 1
-    # The last least hash of each window, so that equal windows choose alike.
-    views = np.lib.stride_tricks.sliding_window_view(grams, span)[:, ::-1]
-    chosen = np.arange(len(views)) + (span - 1 - views.argmin(axis=1))
-    starts = np.concatenate([[0], np.nonzero(chosen[1:] != chosen[:-1])[0] + 1])
-    sizes = np.diff(np.append(starts, len(chosen)))
-    within = np.arange(len(chosen)) - np.repeat(starts, sizes)
-    runs = np.add.reduceat(_groups(hashes, length, 2) * _odd(3, span)[within], starts)
-    return grams[chosen[starts]], _mixed(runs), starts * _RUN + sizes
+    chosen = _last_least(grams, length - size + 1)[starts]
+    first = np.concatenate([[0], np.nonzero(chosen[1:] != chosen[:-1])[0] + 1])
+    counts = np.diff(np.append(first, len(chosen)))
+    within = np.arange(len(chosen)) - np.repeat(first, counts)
+    runs = np.add.reduceat(_groups(hashes, length, 2)[starts] * _odd(3, length)[within], first)
+    owner = np.searchsorted(ends, starts[first], side="right")
+    return owner, grams[chosen[first]], _mixed(runs), (starts[first] - (ends - sizes)[owner]) * _RUN + counts
 
 
 def _seed_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    def found(ids: list[int], words: list[bytes], sizes: list[int]) -> pa.RecordBatch:
+        owner, seed, run, place = seeds(_hashes(words), length, np.array(sizes))
+        columns = np.array(ids, dtype=np.int64)[owner], seed.view(np.int64), run.view(np.int64), place
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "seed", "run", "place"])
+
     for batch in batches:
-        ids, found = [], []
+        ids, words, sizes = [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            words = words_of(text.as_py())
-            if doc is not None and len(words) >= length:
-                found.append(seeds(words, length))
-                ids.append(np.full(len(found[-1][0]), doc, dtype=np.int64))
-        if found:
-            seed, run, place = (np.concatenate(x) for x in zip(*found))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (np.concatenate(ids), seed.view(np.int64), run.view(np.int64), place)],
-                ["doc_id", "seed", "run", "place"],
-            )
+            own = words_of(text.as_py())
+            if doc is not None and len(own) >= length:
+                ids.append(doc)
+                words += own
+                sizes.append(len(own))
+            if len(words) >= WORD_SHARE:
+                yield found(ids, words, sizes)
+                ids, words, sizes = [], [], []
+        if ids:
+            yield found(ids, words, sizes)
+
+
+def _within(places: list[int] | None, words: int, length: int) -> np.ndarray:
+    """Distinct places whose windows lie within a text of so many words."""
+    runs = np.unique(np.array(places or [], dtype=np.int64))
+    return runs[runs // _RUN + runs % _RUN + length - 1 <= words]
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -98,7 +125,9 @@ def _window_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     for batch in batches:
         for doc, text, places in zip(*(c.to_pylist() for c in batch.columns)):
             hashes = _hashes(words_of(text))
-            runs = np.unique(np.array(places, dtype=np.int64))
+            runs = _within(places, len(hashes), length)
+            if not len(runs):
+                continue
             sizes = runs % _RUN
             starts = np.repeat(runs // _RUN, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             both = [_groups(hashes, length, seed)[starts].view(np.int64) for seed in (4, 5)]
@@ -110,9 +139,7 @@ def _window_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
 
 def repeated_words(count: int, places: list[int] | None, length: int) -> np.ndarray:
     """Which of ``count`` words lie in the windows at ``places``."""
-    if not places:
-        return np.zeros(count, dtype=bool)
-    runs = np.array(places, dtype=np.int64)
+    runs = _within(places, count, length)
     edges = np.zeros(count + 1, dtype=np.int64)
     np.add.at(edges, runs // _RUN, 1)
     np.add.at(edges, runs // _RUN + runs % _RUN + length - 1, -1)
@@ -143,22 +170,26 @@ def remove_repeated_passages(
     joined by one space. Matches are judged on the input, so a passage removed from one
     document still counts against later ones. Null, empty and short texts lose nothing.
     Rows with a null id neither lose words nor count as a source; rows that repeat an id
-    do not count against each other. Other columns are ignored.
+    do not count against each other. An id should name one text: of several texts with one
+    id, each loses the words at the places found in any of them. Other columns are ignored.
     """
     if not SEED_WORDS <= length < _RUN:
         raise ValueError(f"length must lie between {SEED_WORDS} and {_RUN - 1}")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     found = rows.mapInArrow(partial(_seed_rows, length=length), "doc_id long, seed long, run long, place long")
-    shared = (
+    run_of_first = F.min_by("run", "doc_id").alias("first_run")
+    shared = stored(
         found.groupBy("seed")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min("run").alias("r1"), F.max("run").alias("r2"))
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), run_of_first, F.min("run").alias("r1"), F.max("run").alias("r2"))
         .where("first < last")
-        .select("seed", "first", (F.col("r1") == F.col("r2")).alias("agree"))
+        .select("seed", "first", "first_run", (F.col("r1") == F.col("r2")).alias("agree")),
+        "shared-seeds",
     )
-    # The text's hash keeps rows apart that repeat an id with another text.
-    text_key = F.xxhash64("text")
+    # Whoever has the first document's run repeats all of it. Only the others, and the
+    # first itself if there are others, are compared window by window.
+    repeats_first = (F.col("run") == F.col("first_run")) & (F.col("doc_id") > F.col("first"))
     hits = stored(
-        found.select("doc_id", "seed", "place").join(shared, "seed").where("not agree or doc_id > first").select("doc_id", "place", "agree"),
+        found.join(shared, "seed").where(repeats_first | ~F.col("agree")).select("doc_id", "place", repeats_first.alias("agree")),
         "seed-matches",
     )
     unsure = hits.where("not agree").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
