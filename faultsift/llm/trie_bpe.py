@@ -32,7 +32,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Distinct stretches whose ids are remembered between batches.
-REMEMBERED = 300_000
+REMEMBERED = 700_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -101,7 +101,7 @@ class BytePairCoder:
             path, node = waiting.pop()
             end = len(path)
             del last[max(end, 1) :]
-            for start in range(max(0, end - longest), end):
+            for start in range(end - 1, max(-1, end - longest - 1), -1):
                 token = id_of(path[start:])
                 if token is not None:
                     pair = last[start], token
@@ -129,9 +129,9 @@ class BytePairCoder:
             self.known = {word: array("i", [i]) for word, i in self.added.items()}
         known = self.known
         new = {stretch: self.words.findall(stretch) for stretch in set().union(*parts).difference(known)}
-        ids_of = self.learn({w for words in new.values() for w in words})
+        ids_of = self.learn(set().union(*new.values()).difference(known))
         for stretch, words in new.items():
-            known[stretch] = array("i", [i for w in words for i in ids_of[w]])
+            known[stretch] = array("i", [i for w in words for i in ids_of.get(w) or known[w]])
         for text in parts:
             ids = array("i")
             for stretch in text:
