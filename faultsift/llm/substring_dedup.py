@@ -199,7 +199,11 @@ def remove_repeated_passages(
         .mapInArrow(partial(_window_rows, length=length), "doc_id long, w1 long, w2 long, place long"),
         "windows",
     )
-    firsts = windows.groupBy("w1", "w2").agg(F.min("doc_id").alias("first"))
+    # Written down, so that the join below reads plain rows and Spark can split its hot keys.
+    firsts = stored(
+        windows.groupBy("w1", "w2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"),
+        "shared-windows",
+    )
     reached = windows.join(firsts, ["w1", "w2"]).where("doc_id > first").select("doc_id", "place")
     repeats = (
         hits.where("agree").select("doc_id", "place").union(reached).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
