@@ -30,17 +30,22 @@ FEATURES = 1 << 16
 CHAIN = 64
 #: Characters labelled in one go, and distinct words remembered between goes.
 TEXT_SHARE = 4_000_000
-REMEMBERED = 300_000
+REMEMBERED = 700_000
 
 
-def word_features(word: str, lexicon: frozenset[str]) -> list[int]:
-    """Hashed affixes, letter n-grams and lexicon entry of a word; none without letters."""
-    core = word.lower().strip(".,;:!?\"'()[]{}|*$%&#<>-")
-    if not any(map(str.isalpha, core)):
+def core_of(word: str) -> str:
+    """A word in lower case without the marks around it; empty if it has no letters."""
+    core = word.lower().strip(".,;:!?\"'()[]{}|*$%&#<>-0123456789")
+    return core if any(map(str.isalpha, core)) else ""
+
+
+def word_features(core: str, lexicon: frozenset[str]) -> list[int]:
+    """Hashed letter n-grams, longer affixes and lexicon entry of a word's core."""
+    if not core:
         return []
     text = f"^{core}$"
-    found = {text[i : i + n] for n in (1, 2, 3) for i in range(len(text) - n + 1)}
-    found |= {f"<{core[:n]}" for n in (1, 2, 3, 4)} | {f">{core[-n:]}" for n in (1, 2, 3, 4)}
+    found = {text[i : i + n] for n in (2, 3) for i in range(len(text) - n + 1)}
+    found |= {f"<{core[:3]}", f"<{core[:4]}", f">{core[-3:]}", f">{core[-4:]}"}
     if core in lexicon:
         found.add(f"={core}")
     return [crc32(f.encode("utf-8", "surrogatepass")) % FEATURES for f in found]
@@ -79,7 +84,7 @@ class LanguageField:
     lexicon: frozenset[str] = field(repr=False)
 
     def scores(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's score per language, and whether it has letters."""
+        """Score per language of each word's core, and whether it has letters."""
         found = [word_features(w, self.lexicon) for w in words]
         sizes = np.array([len(f) for f in found], dtype=np.int64)
         out = np.zeros((len(words), len(self.languages)), dtype=np.float32)
@@ -92,11 +97,12 @@ class LanguageField:
 
 def fit(sample: list[tuple[str, list[str]]], rounds: int = 80, seed: int = 7) -> LanguageField | None:
     """Fit a field to (language, words) pieces by gradient ascent on the chains' likelihood."""
+    sample = [(lang, [core_of(w) for w in words]) for lang, words in sample]
     languages = tuple(sorted({lang for lang, words in sample if words}))
     if not languages:
         return None
-    counts = Counter(w.lower().strip(".,;:!?") for _, words in sample for w in words)
-    lexicon = frozenset(w for w, n in counts.items() if n >= 3)
+    counts = Counter(w for _, words in sample for w in words)
+    lexicon = frozenset(w for w, n in counts.items() if w and n >= 3)
     rng = np.random.default_rng(seed)
     # Chains of spliced pieces: cut every text into short runs, shuffle, and join them up.
     pieces = []
@@ -155,22 +161,26 @@ def labelled_sample(docs: DataFrame, text_col: str, lang_col: str, id_col: str,
 
 
 def _label(batches: Iterator[pa.RecordBatch], model: LanguageField | None) -> Iterator[pa.RecordBatch]:
+    # The table row of every word and of every core, which many words share.
     known: dict[str, int] = {}
+    cores: dict[str, int] = {}
     tables: list = []
 
     def labelled(texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and score of each text."""
-        nonlocal known, tables
+        nonlocal known, cores, tables
         if model is None:
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
         if len(known) > REMEMBERED:
-            known, tables = {}, []
+            known, cores, tables = {}, {}, []
         split = [(t or "").split() for t in texts]
-        new = list({w for words in split for w in words if w not in known})
+        stripped = {w: core_of(w) for w in set().union(*split).difference(known)}
+        new = list(set(stripped.values()).difference(cores))
         if new:
-            known |= {w: len(known) + i for i, w in enumerate(new)}
+            cores |= {c: len(cores) + i for i, c in enumerate(new)}
             made = model.scores(new)
             tables = [np.concatenate([a, b]) for a, b in zip(tables, made)] if tables else list(made)
+        known |= {w: cores[c] for w, c in stripped.items()}
         count = len(model.languages)
         sizes = np.array([len(words) for words in split], dtype=np.int64)
         if not sizes.sum():
