@@ -130,17 +130,21 @@ def roc_auc(counts: DataFrame, part: Sequence[str] = RUN) -> DataFrame:
 def binned_auc(counts: DataFrame, max_bins: int = 1000, part: Sequence[str] = RUN) -> DataFrame:
     """Approximate ROC AUC from at most ``max_bins`` bins of consecutive scores.
 
-    Bin edges are approximate percentiles of each run's distinct scores. The ROC
+    Bin edges are approximate percentiles of the scores of each run's positive rows,
+    and every edge score has a bin of its own, so no bin joins a score that many
+    positives share with its neighbours. The ROC
     points at bin edges are joined by straight lines, which counts every pair
     inside one bin as half a win: the error is at most half the largest share of
     positives in one bin. The bin table has at most ``max_bins`` rows per run, so
     the final ordered pass is bounded regardless of data size.
     """
-    probs = [i / max_bins for i in range(1, max_bins)]
-    edges = percentile_edges(counts, list(part), "score", probs, "_e")
+    parts = max_bins // 2
+    positives = counts.where("pos > 0").select(*part, F.explode(F.array_repeat("score", F.col("pos").cast("int"))).alias("score"))
+    edges = percentile_edges(positives, list(part), "score", [i / parts for i in range(1, parts)], "_e")
+    below = F.size(F.filter(F.col("_e"), lambda e: e < F.col("score")))
     bins = (
         counts.join(edges, list(part))
-        .withColumn("_bin", F.size(F.filter(F.col("_e"), lambda e: e < F.col("score"))))
+        .withColumn("_bin", below * 2 + F.array_contains("_e", F.col("score")).cast("int"))
         .groupBy(*part, "_bin")
         .agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
     )

@@ -83,6 +83,13 @@ def newest_scores(submission: DataFrame) -> DataFrame:
     return submission.groupBy("Id").agg(F.max(F.when(~F.isnan(s), s)).alias("score"))
 
 
+def unit_scores(submission: DataFrame) -> DataFrame:
+    """The highest score per run and unit, null for units without a valid one, so that
+    runs with invalid scores only stay in the counts."""
+    s = failure_score("probabilities")
+    return submission.groupBy("run_id", "Id").agg(F.max(F.when(~F.isnan(s), s)).alias("score"))
+
+
 # ---------------------------------------------------------------- reading runs
 
 
@@ -100,12 +107,13 @@ def positive_probability(spark: SparkSession, root: str) -> DataFrame:
 def score_validation(spark: SparkSession, root: str, quarantine_to: str | None = None) -> DataFrame:
     """Invalid holdout rows per run and reason: rows and distinct ids.
 
-    Invalid rows keep their reason; with ``quarantine_to`` they are also written
-    there as Parquet partitioned by reason, while valid rows pass on unchanged.
+    Invalid rows are kept with their reason as Parquet partitioned by reason, in
+    ``quarantine_to`` or else a new folder; valid rows pass on unchanged.
     """
     _, quarantine = ho.split_valid(_holdout(spark, root))
-    if quarantine_to:
-        quarantine.write.mode("errorifexists").partitionBy("reason").parquet(quarantine_to)
+    folder = quarantine_to or fresh_dir(spark, "quarantine")
+    quarantine.write.mode("errorifexists").partitionBy("reason").parquet(folder)
+    log.info("invalid rows kept in %s", folder)
     return quarantine.groupBy("run_id", "reason").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("Id").alias("distinct_ids")
     )
@@ -247,22 +255,11 @@ def decision_rule_gap(spark: SparkSession, root: str) -> DataFrame:
     ``>=`` (as it was tuned) and with ``>``; they differ by the units scored exactly
     at the cut, which matters for scores that tie often (forest votes)."""
     cuts = th.best_cut(counts_of(ho.holdout_set(_holdout(spark, root))), inclusive=True)
-    s = failure_score("probabilities")
-    per_unit = (
-        _submission(spark, root)
-        .select("run_id", "Id", s.alias("score"))
-        .where(F.col("score").isNotNull() & ~F.isnan("score"))
-        .join(cuts.select("run_id", "threshold"), "run_id")
-        .groupBy("run_id", "Id")
-        .agg(
-            F.max((F.col("score") >= F.col("threshold")).cast("int")).alias("ge"),
-            F.max((F.col("score") > F.col("threshold")).cast("int")).alias("gt"),
-        )
-    )
+    per_unit = unit_scores(_submission(spark, root)).join(cuts.select("run_id", "threshold"), "run_id")
     flagged = per_unit.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("scored"),
-        F.sum("ge").cast("long").alias("flagged_inclusive"),
-        F.sum("gt").cast("long").alias("flagged_exclusive"),
+        F.count("score").alias("scored"),
+        F.count_if(F.col("score") >= F.col("threshold")).alias("flagged_inclusive"),
+        F.count_if(F.col("score") > F.col("threshold")).alias("flagged_exclusive"),
     )
     runs = _runs(spark, root).select("run_id", "model")
     return runs.join(cuts.select("run_id", F.col("threshold").alias("t_incl")), "run_id").join(flagged, "run_id").select(
@@ -286,19 +283,10 @@ def submission_decision_counts(spark: SparkSession, root: str) -> DataFrame:
     excl = th.best_cut(counts, inclusive=False)
     grid = th.best_grid(counts)
     cut = th.blended(excl, grid, counts).select("run_id", "threshold")
-    s = failure_score("probabilities")
-    per_unit = (
-        _submission(spark, root)
-        .select("run_id", "Id", s.alias("score"))
-        .where(F.col("score").isNotNull() & ~F.isnan("score"))
-        .join(cut, "run_id")
-        .groupBy("run_id", "Id")
-        .agg(F.max((F.col("score") > F.col("threshold")).cast("int")).alias("flag"), F.first("threshold").alias("threshold"))
-    )
-    return per_unit.groupBy("run_id").agg(
+    return unit_scores(_submission(spark, root)).join(cut, "run_id").groupBy("run_id").agg(
         F.first("threshold").alias("threshold"),
-        F.count(F.lit(1)).alias("scored"),
-        F.sum("flag").cast("long").alias("flagged"),
+        F.count("score").alias("scored"),
+        F.count_if(F.col("score") > F.col("threshold")).alias("flagged"),
     )
 
 

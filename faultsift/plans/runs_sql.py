@@ -201,10 +201,10 @@ SELECT *, CAST(row_number() OVER (ORDER BY auc DESC NULLS LAST, run_ts DESC, run
 
 SUBMISSION_DECISION_COUNTS = f"""{_WITH},
 s AS (
-  SELECT DISTINCT run_id, Id, probabilities[2] AS score FROM submission_preds
-  WHERE probabilities[2] IS NOT NULL AND NOT isnan(probabilities[2])
+  SELECT DISTINCT run_id, Id, CASE WHEN NOT isnan(probabilities[2]) THEN probabilities[2] END AS score
+  FROM submission_preds
 )
-SELECT b.run_id, b.threshold, count(DISTINCT s.Id) AS scored,
+SELECT b.run_id, b.threshold, count(DISTINCT s.Id) FILTER (WHERE s.score IS NOT NULL) AS scored,
        count(DISTINCT s.Id) FILTER (WHERE s.score > b.threshold) AS flagged
 FROM blm b JOIN s USING (run_id) GROUP BY b.run_id, b.threshold"""
 

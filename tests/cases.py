@@ -60,18 +60,15 @@ def auc(scores, labels):
 
 
 def row_sweep(scores, labels):
-    """The row-by-row sweep, failures after passes among equal scores."""
-    order = sorted(range(len(scores)), key=lambda i: (scores[i], labels[i]))
-    P = sum(labels)
-    N = len(labels) - P
-    tp, fp, fn, tn = P, N, 0, 0
-    best_m, best_t, best_k = 0.0, scores[order[-1]], len(order)
-    for k, i in enumerate(order, start=1):
-        if labels[i] == 1:
-            tp, fn = tp - 1, fn + 1
-        else:
-            fp, tn = fp - 1, tn + 1
-        m = mcc(tp, fp, fn, tn)
-        if m >= best_m:
-            best_m, best_t, best_k = m, scores[i], k
-    return best_m, best_t, best_k
+    """The best cut position by (MCC, position) in order of score, passes before failures among equals.
+
+    A cut after k rows passes the first k and flags the rest; both sides are counted afresh.
+    """
+    rows = sorted(zip(scores, labels))
+
+    def quality(k):
+        passed, flagged = [y for _, y in rows[:k]], [y for _, y in rows[k:]]
+        return mcc(flagged.count(1), flagged.count(0), passed.count(1), passed.count(0))
+
+    value, position = max((quality(k), k) for k in range(1, len(rows) + 1))
+    return value, rows[position - 1][0], position

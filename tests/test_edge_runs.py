@@ -11,7 +11,10 @@ import datetime as dt
 
 import pytest
 
+from cases import preds
+from faultsift.operators.metrics import binned_auc, roc_auc, score_counts
 from faultsift.plans import runs
+from faultsift.plans.runs import unit_scores
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +70,18 @@ def test_per_run_metrics_with_invalid_rows_and_one_class(spark, folder):
     assert reasons == {("a", "nan_score"): 1, ("a", "bad_label"): 1, ("a", "short_vector"): 1}
     cuts = {r["run_id"]: r for r in runs.threshold_comparison_per_run(spark, folder).collect()}
     assert set(cuts) == {"a", "b"} and cuts["b"]["mcc_excl"] == 0.0
+
+
+def test_runs_with_invalid_scores_only_stay_in_decision_counts(spark):
+    nan = float("nan")
+    scored = preds(spark, [("r", 1, None, nan), ("r", 2, None, None), ("q", 1, None, 0.3), ("q", 1, None, nan)])
+    found = {(r.run_id, r.Id): r.score for r in unit_scores(scored).collect()}
+    assert found == {("r", 1): None, ("r", 2): None, ("q", 1): 0.3}
+
+
+def test_binned_auc_with_two_heavy_neighbours(spark):
+    rows = [("r", i, float(i % 50 == 0), i / 20_000) for i in range(4_000)]
+    rows += [("r", 10_000 + i, 1.0, 0.50001) for i in range(900)] + [("r", 20_000 + i, 0.0, 0.5) for i in range(900)]
+    counts = score_counts(preds(spark, rows).selectExpr("run_id", "label", "probabilities[1] as score"))
+    found, exact = binned_auc(counts).first(), roc_auc(counts).first()
+    assert abs(found.auc - exact.auc) < 0.02 and found.bins <= 1000
