@@ -9,7 +9,6 @@ from faultsift.functions.scores import (
     failure_score,
     grid_value,
     in_holdout,
-    is_missing,
     mcc,
     model_class,
     split_hash,
@@ -24,7 +23,6 @@ __all__ = [
     "failure_score",
     "grid_value",
     "in_holdout",
-    "is_missing",
     "mcc",
     "model_class",
     "split_hash",

@@ -40,12 +40,6 @@ def model_class(probabilities: str | Column = "probabilities") -> Column:
     return (F.try_element_at(p, F.lit(2)) > F.try_element_at(p, F.lit(1))).cast("int")
 
 
-def is_missing(c: str | Column) -> Column:
-    """True for null or NaN."""
-    c = _col(c)
-    return c.isNull() | F.isnan(c.cast("double"))
-
-
 def mcc(tp: str | Column, fp: str | Column, fn: str | Column, tn: str | Column) -> Column:
     """Matthews correlation from four counts, in doubles; 0 when the denominator is 0.
 

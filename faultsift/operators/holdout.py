@@ -14,11 +14,6 @@ OUT_OF_RANGE = "out_of_range"
 BAD_LABEL = "bad_label"
 
 
-def with_score(preds: DataFrame, probabilities: str = "probabilities", out: str = "score") -> DataFrame:
-    """Add the failure score, element 1 of the probability pair as stored."""
-    return preds.withColumn(out, failure_score(probabilities))
-
-
 def measurable(score: str = "score", label: str = "label") -> F.Column:
     """A row counts in metrics when its score is a number and its label is 0 or 1."""
     s = F.col(score)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultsift.session import shared_dir
+from faultsift.session import written
 
 DEFAULT_BUCKETS = 64
 
@@ -30,15 +30,13 @@ def percentile_edges(df: DataFrame, part: Sequence[str], value: str, probs: Sequ
 
     Sketch merging follows shuffle fetch order, so two evaluations of the same
     percentile plan can differ slightly. Every bucket assignment must see the same
-    edges, so they are materialised with a reliable checkpoint (one small row per
-    group) before any use.
+    edges, so they are written (one small row per group) before any use.
     """
-    shared_dir(df.sparkSession)
     if not probs:
         edges = df.select(*part).distinct().withColumn(name, F.array().cast("array<double>"))
     else:
         edges = df.groupBy(*part).agg(F.percentile_approx(value, list(probs), accuracy).alias(name))
-    return edges.checkpoint()
+    return written(edges, "edges")
 
 
 def _edges(df: DataFrame, part: Sequence[str], value: str, buckets: int, name: str) -> DataFrame:

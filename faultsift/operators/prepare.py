@@ -213,11 +213,12 @@ def dedup_lowest(df: DataFrame, by: Sequence[str | F.Column], key: str = KEY, ke
 
     Nulls equal nulls and NaN equals NaN in the grouping. ``copies`` counts the
     rows of the group. Partial aggregation collapses repeats on the map side, so
-    even a very large group of copies never meets in one task unreduced.
+    even a very large group of copies never meets in one task unreduced; with numeric
+    ``key`` and ``keep`` it hashes the wide rows and never sorts them.
     """
     by_cols = [F.col(b) if isinstance(b, str) else b for b in by]
-    first = F.min_by(F.struct(key, *keep), F.col(key))
-    return df.groupBy(*by_cols).agg(first.alias("_k"), F.count(F.lit(1)).alias("copies"))
+    own = [F.min_by(c, key).alias(c) for c in keep]
+    return df.groupBy(*by_cols).agg(F.min(key).alias(key), *own, F.count(F.lit(1)).alias("copies"))
 
 
 __all__ = [

@@ -21,15 +21,17 @@ from pyspark.sql import functions as F
 
 from faultsift.functions.scores import GRID_POINTS, MCC_TOLERANCE, grid_value, with_grid_cell
 from faultsift.operators.metrics import RUN, curve_from_sweep, sweep, with_mcc
+from faultsift.session import written
 
 COUNTS = ("tp", "fp", "fn", "tn")
 
 
 def pick_best(curve: DataFrame, order: str, highest: bool, part: Sequence[str] = RUN) -> DataFrame:
     """The row with the greatest mcc per group; ties (within tolerance) go to the
-    highest or lowest ``order`` value. Two small aggregations, no per-group sort."""
+    highest or lowest ``order`` value. Two small aggregations, no per-group sort.
+    ``curve`` is read twice, so pass one that is cheap to read."""
     part = list(part)
-    best = curve.groupBy(*part).agg(F.max("mcc").alias("_best"))
+    best = written(curve.groupBy(*part).agg(F.max("mcc").alias("_best")), "best")
     near = curve.join(best, part).where(F.col("mcc") >= F.col("_best") - F.lit(MCC_TOLERANCE))
     cols = [c for c in curve.columns if c not in part]
     pick = F.max_by if highest else F.min_by
@@ -41,7 +43,8 @@ def best_cut(counts: DataFrame, inclusive: bool, part: Sequence[str] = RUN, swep
 
     ``swept`` may pass an already computed (and materialised) sweep of ``counts``.
     """
-    curve = curve_from_sweep(sweep(counts, part) if swept is None else swept, inclusive, part)
+    swept = written(sweep(counts, part), "sweep") if swept is None else swept
+    curve = curve_from_sweep(swept, inclusive, part)
     return pick_best(curve, "threshold", True, part).select(*part, "threshold", "mcc", *COUNTS)
 
 
@@ -77,7 +80,7 @@ def grid_curve(counts: DataFrame, part: Sequence[str] = RUN) -> DataFrame:
 
 def best_grid(counts: DataFrame, part: Sequence[str] = RUN) -> DataFrame:
     """(part, grid_index, threshold, mcc, tp, fp, fn, tn) of the best grid point."""
-    return pick_best(grid_curve(counts, part), "grid_index", False, part).select(
+    return pick_best(written(grid_curve(counts, part), "grid"), "grid_index", False, part).select(
         *part, "grid_index", "threshold", "mcc", *COUNTS
     )
 
@@ -85,13 +88,13 @@ def best_grid(counts: DataFrame, part: Sequence[str] = RUN) -> DataFrame:
 def counts_at(counts: DataFrame, cuts: DataFrame, cut: str = "threshold", part: Sequence[str] = RUN) -> DataFrame:
     """Confusion counts and MCC at each group's own cut (``score > cut`` flags).
 
-    ``cuts`` has one row per group; it is joined to the per-score counts, which
-    are far fewer than rows.
+    ``cuts`` has one row per group; it is written, then joined to the per-score counts,
+    which are far fewer than rows.
     """
     part = list(part)
     flagged = F.col("score") > F.col(cut)
     pos, neg = F.col("pos"), F.col("neg")
-    agg = counts.join(cuts.select(*part, cut), part).groupBy(*part).agg(
+    agg = counts.join(written(cuts.select(*part, cut), "cuts"), part).groupBy(*part).agg(
         F.sum(F.when(flagged, pos).otherwise(0)).alias("tp"),
         F.sum(F.when(flagged, neg).otherwise(0)).alias("fp"),
         F.sum(F.when(flagged, 0).otherwise(pos)).alias("fn"),
@@ -119,7 +122,7 @@ def all_cuts(counts: DataFrame, part: Sequence[str] = RUN, swept: DataFrame | No
     t_blend, mcc_blend.
     """
     part = list(part)
-    swept = sweep(counts, part) if swept is None else swept
+    swept = written(sweep(counts, part), "sweep") if swept is None else swept
     incl = pick_best(curve_from_sweep(swept, True, part), "threshold", True, part)
     excl = pick_best(curve_from_sweep(swept, False, part), "threshold", True, part)
     grid = best_grid(counts, part)
@@ -132,11 +135,15 @@ def all_cuts(counts: DataFrame, part: Sequence[str] = RUN, swept: DataFrame | No
     )
 
 
-def decide(scored: DataFrame, cut: str = "threshold", score: str = "score", out: str = "decision") -> DataFrame:
-    """0/1 decision per row, ``score > cut``; null when the score is null or NaN."""
+def decide(
+    scored: DataFrame, cut: str = "threshold", score: str = "score", out: str = "decision", inclusive: bool = False
+) -> DataFrame:
+    """0/1 decision per row, ``score > cut``, or ``score >= cut`` for a cut tuned that way;
+    null when the score is null or NaN."""
     s = F.col(score)
+    flagged = s >= F.col(cut) if inclusive else s > F.col(cut)
     return scored.withColumn(
-        out, F.when(s.isNull() | F.isnan(s) | F.col(cut).isNull(), F.lit(None)).otherwise((s > F.col(cut)).cast("int"))
+        out, F.when(s.isNull() | F.isnan(s) | F.col(cut).isNull(), F.lit(None)).otherwise(flagged.cast("int"))
     )
 
 

@@ -22,6 +22,7 @@ from faultsift.operators.features import (
     feature_stages,
     fit_date_components,
 )
+from faultsift.session import fresh_dir
 from faultsift.sources.tables import HAPPY, MAGIC, TEST_DATE, TEST_NUMERIC, TRAIN_DATE, TRAIN_NUMERIC, read_table
 
 log = logging.getLogger(__name__)
@@ -198,18 +199,28 @@ def _wide_rows(numeric: DataFrame, happy: DataFrame, magic: DataFrame, dates: Da
     return joined, feats, clocks
 
 
-def training_rows_build(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled rows, repeated feature tuples collapsed to the lowest Id, gaps filled."""
+def training_rows_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Labelled rows, repeated feature tuples collapsed to the lowest Id, gaps filled.
+
+    Writes them to ``rows`` under ``out`` or else a new folder, and to ``counts`` beside
+    them how many rows there were before and after collapsing, from each row's number of copies.
+    """
     trn, happy, magic, trd = _read(spark, root, TRAIN_NUMERIC, HAPPY, MAGIC, TRAIN_DATE)
     joined, feats, clocks = _wide_rows(trn, happy, magic, trd)
     raw = joined.select("Id", "Response", pp.raw_array(feats).alias("f"), pp.raw_array(clocks).alias("d"))
     kept = pp.dedup_lowest(raw, ["f", "d"])
-    return kept.select(
-        F.col("_k.Id").alias("Id"),
-        F.col("_k.Response").cast("double").alias("label"),
+    out = out or fresh_dir(spark, "training-rows")
+    kept.select(
+        "Id",
+        F.col("Response").cast("double").alias("label"),
         pp.fill_array("f").alias("features"),
         pp.fill_array("d").alias("dates"),
-    )
+        "copies",
+    ).write.mode("errorifexists").parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    before = F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_before")
+    rows.agg(before, F.count(F.lit(1)).alias("rows_after")).write.parquet(f"{out}/counts")
+    return rows.drop("copies")
 
 
 def dedup_counts(spark: SparkSession, root: str) -> tuple[int, int]:
@@ -231,19 +242,20 @@ def feature_dedup(spark: SparkSession, root: str) -> DataFrame:
     the number of copies."""
     (trn,) = _read(spark, root, TRAIN_NUMERIC)
     kept = pp.dedup_lowest(trn, [pp.raw_array(pp.feature_columns(trn)).alias("f")])
-    return kept.select(F.col("_k.Id").alias("Id"), F.col("_k.Response").alias("Response"), "copies")
+    return kept.select("Id", "Response", "copies")
 
 
 def dedup_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Identical measurement tuples carrying both labels."""
     (trn,) = _read(spark, root, TRAIN_NUMERIC)
     groups = trn.groupBy(pp.raw_array(pp.feature_columns(trn)).alias("f")).agg(
-        F.min_by(F.struct("Id", "Response"), F.col("Id")).alias("_k"),
+        F.min("Id").alias("first_id"),
+        F.min_by("Response", "Id").alias("first_label"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("Response") == 1).alias("positives"),
     )
     return groups.where((F.col("positives") > 0) & (F.col("positives") < F.col("rows"))).select(
-        F.col("_k.Id").alias("first_id"), F.col("_k.Response").alias("first_label"), "rows", "positives"
+        "first_id", "first_label", "rows", "positives"
     )
 
 

@@ -23,7 +23,7 @@ from faultsift.operators import metrics as mt
 from faultsift.operators import thresholds as th
 from faultsift.operators.ordering import ordered_positions
 from faultsift.operators.rowcut import row_cut_best
-from faultsift.session import fresh_dir, shared_dir
+from faultsift.session import fresh_dir, shared_dir, written
 from faultsift.sources import exports, runs as rs
 from faultsift.sources.tables import HOLDOUT_PREDS, ROSTER, RUNS, SUBMISSION_PREDS, read_table
 
@@ -254,7 +254,7 @@ def decision_rule_gap(spark: SparkSession, root: str) -> DataFrame:
     """Per run: scoring units flagged by its tuned inclusive cut when applied with
     ``>=`` (as it was tuned) and with ``>``; they differ by the units scored exactly
     at the cut, which matters for scores that tie often (forest votes)."""
-    cuts = th.best_cut(counts_of(ho.holdout_set(_holdout(spark, root))), inclusive=True)
+    cuts = written(th.best_cut(counts_of(ho.holdout_set(_holdout(spark, root))), inclusive=True), "cuts")
     per_unit = unit_scores(_submission(spark, root)).join(cuts.select("run_id", "threshold"), "run_id")
     flagged = per_unit.groupBy("run_id").agg(
         F.count("score").alias("scored"),
@@ -270,7 +270,7 @@ def decision_rule_gap(spark: SparkSession, root: str) -> DataFrame:
 
 def threshold_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Every run's scoring rows decided at that run's own best exclusive cut."""
-    cuts = th.best_cut(counts_of(ho.holdout_set(_holdout(spark, root))), inclusive=False)
+    cuts = written(th.best_cut(counts_of(ho.holdout_set(_holdout(spark, root))), inclusive=False), "cuts")
     rows = _submission(spark, root).dropDuplicates(["run_id", "Id", "probabilities"])
     scored = rows.select("run_id", "Id", failure_score("probabilities").alias("score"))
     joined = scored.join(cuts.select("run_id", "threshold"), "run_id")
@@ -282,7 +282,7 @@ def submission_decision_counts(spark: SparkSession, root: str) -> DataFrame:
     counts = counts_of(ho.holdout_set(_holdout(spark, root)))
     excl = th.best_cut(counts, inclusive=False)
     grid = th.best_grid(counts)
-    cut = th.blended(excl, grid, counts).select("run_id", "threshold")
+    cut = written(th.blended(excl, grid, counts).select("run_id", "threshold"), "cuts")
     return unit_scores(_submission(spark, root)).join(cut, "run_id").groupBy("run_id").agg(
         F.first("threshold").alias("threshold"),
         F.count("score").alias("scored"),
@@ -391,8 +391,7 @@ def probability_export(spark: SparkSession, root: str, out: str | None = None) -
     """Newest run's failure probability per roster Id, written as CSV with header."""
     aligned = roster_alignment(spark, root).select("Id", F.col("score").alias("probability"))
     out = out or fresh_dir(spark, "probabilities")
-    exports.probability_csv(aligned, out)
-    return aligned
+    return exports.probability_csv(aligned, out)
 
 
 def decision_export(spark: SparkSession, root: str, t: float = 0.5, out: str | None = None) -> DataFrame:
@@ -400,28 +399,20 @@ def decision_export(spark: SparkSession, root: str, t: float = 0.5, out: str | N
     aligned = roster_alignment(spark, root).withColumn("threshold", F.lit(float(t)))
     decided = th.decide(aligned, out="Response").select("Id", "Response")
     out = out or fresh_dir(spark, "decisions")
-    exports.decision_csv(decided, out)
-    return decided
-
-
-def decision_report(spark: SparkSession, root: str) -> dict:
-    """The decision job's printed figures for the newest run, as one dict."""
-    row = latest_run_report(spark, root).first()
-    return {} if row is None else row.asDict()
+    return exports.decision_csv(decided, out)
 
 
 def decision_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Newest run's decisions for every roster Id at the blended cut of its holdout.
 
-    Reports AUC and the exclusive, grid and blended cuts with their MCC, then
-    writes ``Id,Response`` as gzip CSV. The cut is one number, so it is fetched
-    and applied as a literal rather than joined to every row.
+    Writes AUC and the exclusive, grid and blended cuts with their MCC as one row to
+    the folder ``<out>-report``, then ``Id,Response`` as gzip CSV to ``out``. The cut is
+    one number, so it is fetched and applied as a literal rather than joined to every row.
     """
-    report = decision_report(spark, root)
-    log.info("decision job report: %s", report)
-    t = report.get("t_blend")
+    out = out or fresh_dir(spark, "decisions")
+    latest_run_report(spark, root).write.mode("errorifexists").parquet(f"{out}-report")
+    report = spark.read.parquet(f"{out}-report").first()
+    t = None if report is None else report["t_blend"]
     aligned = roster_alignment(spark, root).withColumn("threshold", F.lit(t).cast("double"))
     decided = th.decide(aligned, out="Response").select("Id", "Response")
-    out = out or fresh_dir(spark, "decisions")
-    exports.decision_csv(decided, out)
-    return decided
+    return exports.decision_csv(decided, out)

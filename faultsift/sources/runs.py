@@ -13,6 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from faultsift.session import path_exists
 
@@ -68,10 +69,7 @@ def write_runs(df: DataFrame, folder: str, run_ids: list[str]) -> None:
 
 
 def read_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a run-partitioned folder; run_id comes back as a string column."""
-    return (
-        spark.read.option("basePath", folder)
-        .option("recursiveFileLookup", False)
-        .parquet(folder)
-        .withColumn("run_id", F.col("run_id").cast("string"))
-    )
+    """Read a run-partitioned folder; run_id is the text in the folder's name, as in ``0012``."""
+    found = spark.read.parquet(folder).schema
+    schema = StructType([StructField("run_id", StringType()) if f.name == "run_id" else f for f in found])
+    return spark.read.schema(schema).parquet(folder)

@@ -27,7 +27,7 @@ from faultsift.functions.scores import failure_score
 from faultsift.operators import holdout as ho
 from faultsift.operators import metrics as mt
 from faultsift.operators import thresholds as th
-from faultsift.session import fresh_dir, path_exists
+from faultsift.session import fresh_dir, path_exists, written
 from faultsift.sources.tables import HOLDOUT_PREDS
 
 RESULT_PREFIX = "batch="
@@ -57,7 +57,7 @@ def leaderboard_from_counts(counts: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("ok"), 0).otherwise(F.col("rows"))).alias("n_invalid"),
         F.sum(F.when(F.col("ok"), F.col("pos")).otherwise(0)).alias("positives"),
     )
-    swept = mt.sweep(valid)
+    swept = written(mt.sweep(valid), "sweep")
     auc = mt.auc_from_sweep(swept).select("run_id", "auc")
     best = th.pick_best(mt.curve_from_sweep(swept, False), "threshold", True).select(
         "run_id", F.col("threshold").alias("best_t"), F.col("mcc").alias("best_mcc")
@@ -76,7 +76,9 @@ def leaderboard_from_counts(counts: DataFrame) -> DataFrame:
 def _publisher(results: str):
     def publish(counts: DataFrame, batch_id: int) -> None:
         target = f"{results}/{RESULT_PREFIX}{batch_id:012d}-{uuid.uuid4().hex}"
+        counts = counts.persist()  # several metrics read them; the stateful work runs once
         leaderboard_from_counts(counts).write.mode("errorifexists").parquet(target)
+        counts.unpersist()
 
     return publish
 
