@@ -416,3 +416,24 @@ def decision_job(spark: SparkSession, root: str, out: str | None = None) -> Data
     aligned = roster_alignment(spark, root).withColumn("threshold", F.lit(t).cast("double"))
     decided = th.decide(aligned, out="Response").select("Id", "Response")
     return exports.decision_csv(decided, out)
+
+
+def run_vote_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One decision per roster Id by majority of all runs, each voting at its own blended cut.
+
+    A run without measurable holdout rows has no cut and does not vote; an Id without votes
+    gets no decision. Writes ``Id,Response`` as gzip CSV to ``out`` or else a new folder.
+    """
+    counts = counts_of(ho.holdout_set(_holdout(spark, root)))
+    blend = th.blended(th.best_cut(counts, inclusive=False), th.best_grid(counts), counts)
+    cuts = written(blend.select("run_id", "threshold"), "cuts")
+    votes = unit_scores(_submission(spark, root)).join(cuts, "run_id").groupBy("Id").agg(
+        F.count("score").cast("int").alias("votes"),
+        F.count_if(F.col("score") > F.col("threshold")).cast("int").alias("failure_votes"),
+    )
+    roster = read_table(spark, root, ROSTER).select("Id")
+    counted = roster.join(votes, "Id", "left").na.fill(0, ["votes", "failure_votes"])
+    majority = (2 * F.col("failure_votes") > F.col("votes")).cast("int")
+    result = written(counted.withColumn("Response", F.when(F.col("votes") > 0, majority)), "votes")
+    exports.decision_csv(result, out or fresh_dir(spark, "vote-decisions"))
+    return result
