@@ -6,8 +6,13 @@ kinds of digit groups, dotted numbers, and addresses written with "at" and "dot"
 proposal is described by its format and its context, and gradient-boosted trees judge
 how much it looks like data that the rules confirmed. The trees never see the rules'
 own checks (checksum, number range, plus sign), so they generalise from shape and
-surroundings. The score from which proposals are accepted is calibrated on proposals
-held out of the fit: the least one that keeps the wanted precision there.
+surroundings.
+
+Only proposals whose nature is certain teach the trees: those that touch a confirmed span,
+and those that provably are no personal data, such as digits inside hexadecimal strings.
+All others are open, and the trees decide on them. The score from which they are accepted
+is calibrated on certain proposals held out of the fit: the least one that keeps the
+wanted precision there.
 """
 
 from __future__ import annotations
@@ -26,13 +31,21 @@ EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: Proposals: spelled-out addresses, and groups of digits with any separators.
-SPELLED = r"(?i)(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++\x20?(?:@|\(at\)|\[at\]|\x20at\x20)\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|\(dot\)|\[dot\]|\x20dot\x20)\x20?[A-Za-z0-9-]++)++"
+#: Proposals: spelled-out addresses, and groups of digits with any separators. A name and
+#: a word that ends a sentence are proposed as well, as examples of what is no address.
+_DOT = r"(?:\.|\x20?(?:\(dot\)|\[dot\])\x20?|\x20dot\x20)"
+SPELLED = rf"(?i)(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++(?:\x20?(?:@|\(at\)|\[at\])\x20?|\x20at\x20)[A-Za-z0-9-]++(?:(?:{_DOT}[A-Za-z0-9-]++)++|\.\x20(?-i:(?=[A-Z])))"
 DIGITS = r"(?<![0-9])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+"
 #: Characters of context on each side that features look at.
 CONTEXT = 24
 #: Words that announce personal data.
 CUES = r"(?i)\b(?:phone|tel|call|mobile|fax|mail|contact|card|account|iban|ssn|ip|address|reach)\b"
+_YEAR, _MONTH, _DAY = "(?:19|20)[0-9]{2}", "(?:0[1-9]|1[0-2])", "(?:0[1-9]|[12][0-9]|3[01])"
+#: Whole dates, with the hour if one follows, and decimal fractions.
+DATE = rf"^(?:{_YEAR}([./-]){_MONTH}\1{_DAY}(?:\x20[0-9]{{2}})?|(?:{_DAY}([./-]){_MONTH}|{_MONTH}([./-]){_DAY})[./-]{_YEAR})$"
+FRACTION = r"^0\.[0-9]+$"
+#: Numbers written like cards, too long for a phone number.
+CARD_LIKE = r"^(?:[0-9]{16,19}|[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})$"
 
 
 def base_spans(text: Column) -> Column:
@@ -62,9 +75,34 @@ def _proposals(text: Column) -> Column:
     )
 
 
+def _disproved(p: Column) -> Column:
+    """Whether a proposal provably is no personal data.
+
+    So are digits inside a hexadecimal string of 24 or more characters, dates, fractions,
+    numbers like a card's that fail its checksum, and words around the end of a sentence.
+    """
+    value = p["value"]
+    around = F.concat(F.regexp_extract(p["left"], "[0-9a-f-]*$", 0), F.regexp_extract(p["right"], "^[0-9a-f-]*", 0))
+    in_hex = value.rlike("^[0-9-]+$") & (F.length(around) + F.length(value) >= 24) & (F.regexp_count(around, F.lit("[a-f]")) >= 3)
+    failed = value.rlike(CARD_LIKE) & ~F.call_function("luhn_check", F.regexp_replace(value, "[^0-9]", ""))
+    return in_hex | failed | value.rlike(DATE) | value.rlike(FRACTION) | F.endswith(value, F.lit(". "))
+
+
+def _read(p: Column) -> Column:
+    """A proposal's text in one form: addresses with their signs, phone numbers without country code.
+
+    So examples that the rules confirm resemble what they miss. A bare "at" is read as a
+    sign only if a dot is spelled out too.
+    """
+    value = F.when(F.endswith(p["left"], F.lit("+")), F.regexp_replace(p["value"], r"^[0-9]{1,3}(?:[\x20.-]+(?=[(0-9])|(?=\())", "")).otherwise(p["value"])
+    dotted = F.regexp_replace(value, r"(?i)\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?", ".")
+    marked = F.regexp_replace(dotted, r"(?i)\x20?(?:@|\(at\)|\[at\])\x20?", "@")
+    return F.when(dotted != value, F.regexp_replace(marked, r"(?i)\x20at\x20", "@")).otherwise(marked)
+
+
 def _features() -> dict[str, Column]:
     """Format and context of a proposal ``p``."""
-    value, left, right = F.col("p.value"), F.col("p.left"), F.col("p.right")
+    value, left, right = _read(F.col("p")), F.col("p.left"), F.col("p.right")
     groups = F.filter(F.split(value, "[^0-9]+"), lambda g: g != "")
     number = lambda text: F.coalesce(text.try_cast("double"), F.lit(0.0))
     return {
@@ -85,9 +123,26 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _least_score(counts: list[tuple[int, float, int]], precision: float) -> int | None:
+    """The least score, of 50 or more, from which on the precision holds.
+
+    ``counts`` has each score in hundredths, highest first, with its right and all proposals.
+    """
+    right = total = 0
+    least = None
+    for score, hits, size in [*counts, (-1, 0, 0)]:
+        # Scores between this one and the one above have the precision reached so far.
+        if total and right >= precision * total:
+            least = max(score + 1, 50)
+        right, total = right + hits, total + size
+        if score < 50:
+            break
+    return least
+
+
 def _accepted(proposals: DataFrame, sample_size: int, precision: float) -> DataFrame | None:
-    """Proposals outside the rules' spans that score at least the calibrated threshold."""
-    sample = proposals.withColumn("h", F.xxhash64("doc_key", "text_key", "p.start")).orderBy("h").limit(sample_size)
+    """Open proposals that score at least the calibrated threshold."""
+    sample = proposals.where("known is not null").withColumn("h", F.xxhash64("doc_key", "text_key", "p.start")).orderBy("h").limit(sample_size)
     sample = stored(sample.select(*[c.alias(n) for n, c in _features().items()], F.col("known").cast("double").alias("known"), (F.col("h") % 3 == 0).alias("held_out")), "proposal-sample")
     kinds = {(r["held_out"], r["known"]) for r in sample.select("held_out", "known").distinct().collect()}
     if len(kinds) < 4:
@@ -97,17 +152,12 @@ def _accepted(proposals: DataFrame, sample_size: int, precision: float) -> DataF
     model = trees.fit(assembler.transform(sample.where("not held_out")).select("features", "known"))
     score = vector_to_array("probability")[1]
     held = model.transform(assembler.transform(sample.where("held_out"))).select(F.floor(score * 100).alias("score"), "known")
-    right = total = 0
-    threshold = None
-    for row in held.groupBy("score").agg(F.sum("known").alias("right"), F.count(F.lit(1)).alias("total")).orderBy(F.desc("score")).collect():
-        right, total = right + row["right"], total + row["total"]
-        if right < precision * total:
-            break
-        threshold = row["score"] / 100
+    counts = held.groupBy("score").agg(F.sum("known").alias("right"), F.count(F.lit(1)).alias("total")).orderBy(F.desc("score")).collect()
+    threshold = _least_score([(r["score"], r["right"], r["total"]) for r in counts], precision)
     if threshold is None:
         return None
-    scored = model.transform(assembler.transform(proposals.where("not known").withColumns(_features())))
-    return scored.where(score >= threshold).select("doc_key", "text_key", "p")
+    scored = model.transform(assembler.transform(proposals.where("known is null").withColumns(_features())))
+    return scored.where(F.floor(score * 100) >= threshold).select("doc_key", "text_key", "p")
 
 
 def find_personal_data(
@@ -116,9 +166,9 @@ def find_personal_data(
     """Personal data of every row: (doc_id, text_key, base, found), arrays of spans by start.
 
     ``base`` holds what the rules confirm; ``found`` adds accepted proposals of kind
-    ``likely``. The trees are fitted and calibrated on up to ``sample_size`` proposals
-    chosen by hash; with too few examples of either sort there is no model and nothing
-    is added. A null text counts as empty. Rows stay one for one; those that repeat both
+    ``likely``. The trees are fitted and calibrated on up to ``sample_size`` certain
+    proposals chosen by hash; with too few examples of either sort there is no model and
+    nothing is added. A null text counts as empty. Rows stay one for one; those that repeat both
     id and text get equal spans. ``text_key`` is a hash of the text. Other columns are
     ignored.
     """
@@ -130,8 +180,9 @@ def find_personal_data(
         ),
         "proposals",
     )
-    # A proposal that touches a confirmed span is an example of personal data.
-    known = lambda p: F.exists("base", lambda b: (b["start"] < p["end"]) & (p["start"] < b["end"]))
+    # A proposal that touches a confirmed span is an example of personal data; null: open.
+    touches = lambda p: F.exists("base", lambda b: (b["start"] < p["end"]) & (p["start"] < b["end"]))
+    known = lambda p: F.when(_disproved(p), F.lit(False)).when(touches(p), F.lit(True))
     judged = F.transform("proposals", lambda p: F.struct(p.alias("p"), known(p).alias("known")))
     proposals = rows.where("size(proposals) > 0").select("doc_key", "text_key", F.explode(judged).alias("j")).select("doc_key", "text_key", "j.*").distinct()
     accepted = _accepted(proposals, sample_size, precision)
