@@ -72,7 +72,8 @@ def host_rates(outcomes: DataFrame, sureness: float = 1.645) -> DataFrame:
     """Posterior bad rate per host from rows (host, bad): host, n, bad, rate and its lower ``bound``.
 
     The bound lies ``sureness`` posterior standard deviations below the rate. Rows with a
-    null ``bad`` only add their host.
+    null ``bad`` only add their host, which inherits the rate of its domain or suffix.
+    Hosts of a suffix without any outcome are left out, as nothing is known of them.
     """
     hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     hosts = stored(
@@ -88,7 +89,7 @@ def host_rates(outcomes: DataFrame, sureness: float = 1.645) -> DataFrame:
     def above(groups: DataFrame, parents: DataFrame, *keys: str) -> DataFrame:
         return _shrunk(groups.join(parents.select(*keys, F.col("rate").alias("prior")), list(keys)))
 
-    suffixes = _shrunk(level("suffix").withColumn("prior", F.lit(prior)))
+    suffixes = _shrunk(level("suffix").where("n > 0").withColumn("prior", F.lit(prior)))
     domains = above(level("domain"), suffixes, "suffix")
     rated = above(hosts, domains, "suffix", "domain")
     deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("pages") + 1))
@@ -107,12 +108,15 @@ def filter_urls(
 
     ``outcomes`` has rows (url, bad) of labelled pages. The longest fitting rule decides;
     without one, a page is blocked if the lower bound of its host's bad rate exceeds
-    ``limit``. A url that is null or has no ``://`` has an empty host and path; empty
-    hosts share one reputation, and hosts without outcomes are allowed. ``bad_rate_bound``
-    is null for them. Rows stay one for one. Other columns are ignored.
+    ``limit``. Hosts without outcomes are judged by those of their domain or suffix; where
+    these have none either, pages are allowed and ``bad_rate_bound`` is null. A url that is
+    null or has no ``://`` has an empty host and path; empty hosts share one reputation.
+    Rows stay one for one. Other columns are ignored.
     """
-    rates = stored(host_rates(outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad"))), "host-rates")
     url = F.col(url_col).cast("string")
+    labelled = outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad"))
+    asked = pages.select(host_of(url).alias("host")).distinct().withColumn("bad", F.lit(None).cast("long"))
+    rates = stored(host_rates(labelled.unionByName(asked)), "host-rates")
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"))
     rule, said = matching_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("bound") > limit, F.lit("block")).otherwise(F.lit("allow"))
