@@ -123,7 +123,7 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _least_score(counts: list[tuple[int, float, int]], precision: float) -> int | None:
+def _least_score(counts: list[tuple[int, int, int]], precision: float) -> int | None:
     """The least score, of 50 or more, from which on the precision holds.
 
     ``counts`` has each score in hundredths, highest first, with its right and all proposals.
@@ -142,22 +142,29 @@ def _least_score(counts: list[tuple[int, float, int]], precision: float) -> int
 
 def _accepted(proposals: DataFrame, sample_size: int, precision: float) -> DataFrame | None:
     """Open proposals that score at least the calibrated threshold."""
-    sample = proposals.where("known is not null").withColumn("h", F.xxhash64("doc_key", "text_key", "p.start")).orderBy("h").limit(sample_size)
-    sample = stored(sample.select(*[c.alias(n) for n, c in _features().items()], F.col("known").cast("double").alias("known"), (F.col("h") % 3 == 0).alias("held_out")), "proposal-sample")
-    kinds = {(r["held_out"], r["known"]) for r in sample.select("held_out", "known").distinct().collect()}
-    if len(kinds) < 4:
+    described = proposals.withColumns(_features()).withColumn("h", F.xxhash64("doc_key", "text_key", "p.start", "p.end"))
+    # A third is never fitted, so that small tables keep proposals to calibrate on.
+    sample = described.where("known is not null and h % 3 != 0").select("h", F.col("known").cast("double").alias("known"), *_features())
+    sample = stored(sample.orderBy("h").limit(sample_size), "proposal-sample")
+    fitted = sample.agg(F.max("h").alias("last"), F.min("known").alias("low"), F.max("known").alias("high")).first()
+    if fitted["low"] == fitted["high"]:
         return None
     assembler = VectorAssembler(inputCols=list(_features()), outputCol="features")
     trees = GBTClassifier(labelCol="known", maxIter=15, maxDepth=4, stepSize=0.3, seed=11, minInstancesPerNode=5)
-    model = trees.fit(assembler.transform(sample.where("not held_out")).select("features", "known"))
-    score = vector_to_array("probability")[1]
-    held = model.transform(assembler.transform(sample.where("held_out"))).select(F.floor(score * 100).alias("score"), "known")
-    counts = held.groupBy("score").agg(F.sum("known").alias("right"), F.count(F.lit(1)).alias("total")).orderBy(F.desc("score")).collect()
-    threshold = _least_score([(r["score"], r["right"], r["total"]) for r in counts], precision)
+    model = trees.fit(assembler.transform(sample).select("features", "known"))
+    score = F.floor(vector_to_array("probability")[1] * 100).alias("score")
+    unseen = (F.col("h") % 3 == 0) | (F.col("h") > fitted["last"])
+    span = F.struct("p.start", "p.end").alias("p")
+    scored = model.transform(assembler.transform(described.where(F.col("known").isNull() | unseen)))
+    scored = stored(scored.select("doc_key", "text_key", span, "known", score), "proposal-scores")
+    counts = scored.where("known is not null").groupBy("score").agg(F.count_if("known").alias("right"), F.count(F.lit(1)).alias("total"))
+    counts = [(r["score"], r["right"], r["total"]) for r in counts.orderBy(F.desc("score")).collect()]
+    if sum(c[1] for c in counts) in (0, sum(c[2] for c in counts)):
+        return None
+    threshold = _least_score(counts, precision)
     if threshold is None:
         return None
-    scored = model.transform(assembler.transform(proposals.where("known is null").withColumns(_features())))
-    return scored.where(F.floor(score * 100) >= threshold).select("doc_key", "text_key", "p")
+    return scored.where(F.col("known").isNull() & (F.col("score") >= threshold)).select("doc_key", "text_key", "p")
 
 
 def find_personal_data(
@@ -166,8 +173,8 @@ def find_personal_data(
     """Personal data of every row: (doc_id, text_key, base, found), arrays of spans by start.
 
     ``base`` holds what the rules confirm; ``found`` adds accepted proposals of kind
-    ``likely``. The trees are fitted and calibrated on up to ``sample_size`` certain
-    proposals chosen by hash; with too few examples of either sort there is no model and
+    ``likely``. The trees are fitted on up to ``sample_size`` certain proposals chosen by
+    hash and calibrated on all others; without examples of both sorts there is no model and
     nothing is added. A null text counts as empty. Rows stay one for one; those that repeat both
     id and text get equal spans. ``text_key`` is a hash of the text. Other columns are
     ignored.

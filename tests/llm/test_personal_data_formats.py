@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from faultsift.llm import pii_boosting
 from faultsift.llm.pii_boosting import find_personal_data
 
 
@@ -28,3 +29,12 @@ def test_formats_outside_the_rules_are_found(spark):
     assert len(found) == len(texts)
     added = {(texts[r.doc_id], tuple(texts[r.doc_id][s.start : s.end] for s in r.s)) for r in found if r.s}
     assert added == {(text, (value,)) for text, value in hidden.items()}
+
+
+def test_calibration_counts_every_certain_proposal_that_is_not_fitted(spark, monkeypatch):
+    # Made-up addresses and dates.
+    texts = [f"ask user{i}@example.com" if i % 2 else f"on 2024-03-{i % 28 + 1:02d} again" for i in range(600)]
+    seen = []
+    monkeypatch.setattr(pii_boosting, "_least_score", lambda counts, precision: seen.extend(counts))
+    find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), sample_size=100)
+    assert (sum(c[1] for c in seen) <= 300, sum(c[2] for c in seen)) == (True, 500)
