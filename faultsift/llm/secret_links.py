@@ -11,7 +11,8 @@ reported only if complementary parts complete a credential:
 - a service address beside both an account name or access key id and a secret.
 
 The join first reduces the parts of a scope-sized stretch to the outermost position of
-each sort, so a text full of parts yields a few rows per stretch and never all pairs.
+each sort, so a text full of parts yields a few rows per stretch and never all pairs. A
+part belongs to every stretch that it covers, so long ones reach as far as short ones.
 """
 
 from __future__ import annotations
@@ -43,14 +44,13 @@ def _linked(rows: DataFrame, scope: int) -> DataFrame:
     spans = (
         rows.where("size(weak) > 0")
         .select(*keys, F.explode(F.array_distinct(F.concat("base", "weak"))).alias("s"))
-        .select(*keys, "s", part.alias("part"), F.floor(F.col("s.start") / scope).alias("cell"))
+        .select(*keys, "s", part.alias("part"))
         .distinct()
     )
+    cells = lambda more: F.explode(F.sequence(F.floor(F.col("s.start") / scope) - more, F.floor(F.col("s.end") / scope) + more)).alias("cell")
     strong = F.col("s.kind").isin("assign", "hex", "access")
-    outer = spans.groupBy(*keys, "cell", "part", strong.alias("strong")).agg(
-        F.min("s.start").alias("first"), F.max("s.start").alias("last"), F.max("s.end").alias("reach")
-    )
-    weak = spans.where(~strong).select(*keys, "s", "part", F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1)).alias("cell"))
+    outer = spans.select(*keys, "s", "part", cells(0)).groupBy(*keys, "cell", "part").agg(F.min("s.start").alias("first"), F.max("s.end").alias("reach"))
+    weak = spans.where(~strong).select(*keys, "s", "part", cells(1))
     near = (F.col("o.first") - F.col("w.s.end") <= scope) & (F.col("w.s.start") - F.col("o.reach") <= scope)
     other = F.col("o.part") != F.col("w.part")
     met = (
