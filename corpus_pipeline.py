@@ -24,9 +24,14 @@ LEAST_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: without letters, or without a main language."""
+    """Drop documents in no recognisable language: without letters, or without a main language.
+
+    A missing ``lang`` becomes the recognised one, by which the mixture then budgets.
+    """
     found = identify_language(docs, docs.where(~held_out(F.col("doc_id"))))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("row.*")
+    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
+    columns = [lang if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
