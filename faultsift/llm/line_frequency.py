@@ -55,6 +55,43 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), SPACE, " ")))
 
 
+def host_name(host: Column) -> Column:
+    """A host as a key; null hosts get one of their own."""
+    return F.coalesce(F.concat(F.lit("="), host.cast("string")), F.lit(""))
+
+
+def common_lines(texts: DataFrame, share: float, least_texts: int) -> DataFrame:
+    """(host, line) of lines above the limits, from rows (host, text_key, lines) with hashed lines."""
+    sizes = texts.select("host", "text_key").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
+    held = texts.select("host", "text_key", F.explode(F.array_distinct("lines")).alias("line")).distinct()
+    return stored(
+        held.groupBy("host", "line")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > least_texts)
+        .join(sizes, "host")
+        .where(F.col("n") > F.col("texts") * share)
+        .select("host", "line"),
+        "common-lines",
+    )
+
+
+def remove_common_lines(docs: DataFrame, text_col: str = "text", host_col: str = "source", share: float = 0.02, least_texts: int = 20) -> DataFrame:
+    """``docs`` without the lines that ``judge_quality`` counts as common; all rows and columns stay."""
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    keys = [host_name(F.col(host_col)).alias("host"), F.xxhash64(text).alias("text_key")]
+    written = lambda line: line.rlike(NOT_SPACE)
+    hashes = F.transform(F.filter(F.split(text, "\n"), written), line_hash)
+    texts = stored(docs.select(*keys, hashes.alias("lines")).dropDuplicates(["host", "text_key"]), "line-hashes")
+    held = texts.select("host", "text_key", F.explode(F.array_distinct("lines")).alias("line"))
+    gone = held.join(common_lines(texts, share, least_texts), ["host", "line"]).groupBy("host", "text_key").agg(F.collect_set("line").alias("gone"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *keys)
+    inner = F.col("row").getField(text_col)
+    rest = F.filter(F.split(inner, "\n"), lambda x: ~(written(x) & F.array_contains("gone", line_hash(x))))
+    left = F.when(F.col("gone").isNull(), inner).otherwise(F.array_join(rest, "\n"))
+    columns = [left.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return rows.join(gone, ["host", "text_key"], "left").select(*columns)
+
+
 def judge_quality(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -70,7 +107,8 @@ def judge_quality(
     ``#*$%&|<>``), n_dup_lines (lines with a word that repeat an earlier one),
     n_repeat_words (words in five-word windows found twice or more), base_failed (under
     10 words, or over a fifth of the words in repeated windows), n_common_lines (lines
-    removed), common_chars (their length) and kept.
+    removed), common_chars (their length) and kept. ``remove_common_lines`` gives the
+    remaining texts.
 
     A line is removed if more than ``share`` of its host's distinct texts, and more than
     ``least_texts``, hold it; a document is kept if it passes the base rules and loses no
@@ -79,7 +117,7 @@ def judge_quality(
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.concat(F.lit("="), F.col(host_col).cast("string")), F.lit("")).alias("host"), text.alias("text")
+        F.col(id_col).cast("long").alias("doc_id"), host_name(F.col(host_col)).alias("host"), text.alias("text")
     )
     words = F.filter(F.split("text", SPACE), lambda w: w != "")
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(NOT_SPACE))
@@ -100,17 +138,7 @@ def judge_quality(
     )
     counted = stored(counted, "line-hashes")
 
-    texts = counted.select("host", "text_key").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
-    held = counted.select("host", "text_key", F.explode(F.array_distinct("l.lines.line")).alias("line")).distinct()
-    common = stored(
-        held.groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > least_texts)
-        .join(texts, "host")
-        .where(F.col("n") > F.col("texts") * share)
-        .select("host", "line"),
-        "common-lines",
-    )
+    common = common_lines(counted.select("host", "text_key", F.col("l.lines.line").alias("lines")), share, least_texts)
     # Rows with equal text and host lose the same lines, so the loss is found once for them.
     distinct = counted.dropDuplicates(["host", "text_key"]).select("host", "text_key", F.explode("l.lines").alias("x"))
     lost = (
