@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultsift.functions.scores import mcc
-from faultsift.operators.ordering import percentile_edges, running_totals
+from faultsift.operators.ordering import running_totals
 
 RUN = ("run_id",)
 
@@ -130,8 +130,8 @@ def roc_auc(counts: DataFrame, part: Sequence[str] = RUN) -> DataFrame:
 def binned_auc(counts: DataFrame, max_bins: int = 1000, part: Sequence[str] = RUN) -> DataFrame:
     """Approximate ROC AUC from at most ``max_bins`` bins of consecutive scores.
 
-    Bin edges are approximate percentiles of the scores of each run's positive rows,
-    and every edge score has a bin of its own, so no bin joins a score that many
+    Bin edges are percentiles of the scores of each run's positive rows, taken from
+    running counts, and every edge score has a bin of its own, so no bin joins a score that many
     positives share with its neighbours. The ROC
     points at bin edges are joined by straight lines, which counts every pair
     inside one bin as half a win: the error is at most half the largest share of
@@ -139,8 +139,12 @@ def binned_auc(counts: DataFrame, max_bins: int = 1000, part: Sequence[str] = RU
     the final ordered pass is bounded regardless of data size.
     """
     parts = max_bins // 2
-    positives = counts.where("pos > 0").select(*part, F.explode(F.array_repeat("score", F.col("pos").cast("int"))).alias("score"))
-    edges = percentile_edges(positives, list(part), "score", [i / parts for i in range(1, parts)], "_e")
+    positives = running_totals(counts.where("pos > 0").select(*part, "score", "pos"), part, "score", ["pos"])
+    # A score is an edge if one of the shares 1/parts, 2/parts, ... of the positives is reached at it.
+    reached = F.expr(f"cum_pos * {parts} div tot_pos")
+    before = F.expr(f"(cum_pos - pos) * {parts} div tot_pos")
+    edge = F.when((reached > before) & (before < parts - 1), F.col("score"))
+    edges = positives.groupBy(*part).agg(F.collect_set(edge).alias("_e"))
     below = F.size(F.filter(F.col("_e"), lambda e: e < F.col("score")))
     bins = (
         counts.join(edges, list(part))
