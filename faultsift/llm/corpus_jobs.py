@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from faultsift.llm.crf_language import identify_language
 from faultsift.llm.host_reputation import filter_urls
+from faultsift.llm.line_dedup import drop_shared_lines
 from faultsift.llm.line_frequency import judge_quality
 from faultsift.llm.mixture import mix
 from faultsift.llm.pii_boosting import find_personal_data
@@ -119,3 +120,9 @@ def training_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """The documents of a training mixture with target shares, one row per pass."""
     docs = read_table(spark, tables, "documents")
     return mix(docs, text_domain(F.col("text")), MIX_WEIGHTS, budget=0.8)
+
+
+def shared_line_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines of each document, those dropped as shared by many documents, and a digest of the rest."""
+    found = drop_shared_lines(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "n_lines", "n_dropped", _digest(F.col("kept_text")).alias("kept_sha256"))
