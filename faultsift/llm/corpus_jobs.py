@@ -15,6 +15,7 @@ from faultsift.llm.line_dedup import drop_shared_lines
 from faultsift.llm.line_frequency import judge_quality
 from faultsift.llm.mixture import mix
 from faultsift.llm.pii_boosting import find_personal_data
+from faultsift.llm.prefix_trie import conversation_trie
 from faultsift.llm.secret_links import find_secrets
 from faultsift.llm.simhash import near_duplicate_groups
 from faultsift.llm.spans import count_kind, listed
@@ -126,3 +127,14 @@ def shared_line_removal(spark: SparkSession, tables: str) -> DataFrame:
     """Lines of each document, those dropped as shared by many documents, and a digest of the rest."""
     found = drop_shared_lines(read_table(spark, tables, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "n_lines", "n_dropped", _digest(F.col("kept_text")).alias("kept_sha256"))
+
+
+def shared_conversation_starts(spark: SparkSession, tables: str) -> DataFrame:
+    """Trie of all conversations, each forked from the first one of its group of twenty.
+
+    A fork takes none to three turns of that conversation, by the checksum of its own id.
+    """
+    turns = read_table(spark, tables, "conversations")
+    c = F.col("conv_id")
+    forks = turns.where(c.isNotNull()).select("conv_id").distinct()
+    return conversation_trie(turns, forks.select(c, (c - c % 20).alias("base_id"), (F.crc32(c.cast("string")) % 4).alias("head")))
