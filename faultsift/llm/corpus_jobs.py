@@ -20,6 +20,7 @@ from faultsift.llm.secret_links import find_secrets
 from faultsift.llm.simhash import near_duplicate_groups
 from faultsift.llm.spans import count_kind, listed
 from faultsift.llm.substring_dedup import remove_repeated_passages
+from faultsift.llm.tokenizer_alignment import align_tokenizers
 from faultsift.llm.topk_search import top_k
 from faultsift.llm.trie_bpe import encode_and_decode
 from faultsift.sources.tables import read_table
@@ -138,3 +139,10 @@ def shared_conversation_starts(spark: SparkSession, tables: str) -> DataFrame:
     c = F.col("conv_id")
     forks = turns.where(c.isNotNull()).select("conv_id").distinct()
     return conversation_trie(turns, forks.select(c, (c - c % 20).alias("base_id"), (F.crc32(c.cast("string")) % 4).alias("head")))
+
+
+def tokenizer_links(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, scored by how common the matches are."""
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(_digest(F.col("groups")))
+    found, _ = align_tokenizers(read_table(spark, tables, "documents"), groups=digest)
+    return found.withColumnRenamed("groups", "groups_sha256")
