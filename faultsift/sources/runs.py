@@ -5,17 +5,22 @@ are written under ``<root>/<dataset>/run_id=<id>/`` with the run's ``run_ts`` on
 every row. Folder names sort by text, which is not time order (hours and minutes
 are unpadded), so the newest run is always chosen by the stored ``run_ts``.
 Reading one run is a partition filter, so only that run's files are scanned.
+
+``publish_run`` saves a run's tables together: each under a folder of this attempt first, and
+then one catalogue row that names the attempt. Only that row makes them visible, so a run
+that stops before it leaves nothing that readers see, and can be done again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from faultsift.session import path_exists
+from faultsift.session import has_files, path_exists
 
 HOLDOUT = "holdout_preds"
 SUBMISSION = "submission_preds"
@@ -73,3 +78,45 @@ def read_runs(spark: SparkSession, folder: str) -> DataFrame:
     found = spark.read.parquet(folder).schema
     schema = StructType([StructField("run_id", StringType()) if f.name == "run_id" else f for f in found])
     return spark.read.schema(schema).parquet(folder)
+
+
+def published_runs(spark: SparkSession, store: str) -> DataFrame | None:
+    """The catalogue of ``store``, one row per run; None if no run was ever published.
+
+    Should two attempts at one run have ended at the same time, the one with the earlier run_ts counts.
+    """
+    folder = f"{store}/{CATALOG}"
+    # A catalogue write that was broken off leaves folders without a file.
+    if not path_exists(spark, folder) or not has_files(spark, f"{folder}/run_id=*/attempt=*/*.parquet"):
+        return None
+    rows = read_runs(spark, folder)
+    first = rows.groupBy("run_id").agg(F.min_by("attempt", F.struct("run_ts", "attempt")).alias("attempt"))
+    return rows.join(first, ["run_id", "attempt"])
+
+
+def publish_run(store: str, run_id: str, tables: dict[str, DataFrame], entry: DataFrame) -> None:
+    """Save ``tables`` (by name) and then the one-row catalogue ``entry``, which makes them visible.
+
+    Raises ``FileExistsError`` before anything is written if the run is published already.
+    """
+    spark = entry.sparkSession
+    known = published_runs(spark, store)
+    if known is not None and not only_run(known, run_id).isEmpty():
+        raise FileExistsError(f"run {run_id} already saved in {store}")
+    place = f"run_id={run_id}/attempt=try-{uuid.uuid4().hex}"
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{store}/{name}/{place}")
+    # One file, which appears under its name only when it is complete.
+    entry.coalesce(1).write.mode("errorifexists").parquet(f"{store}/{CATALOG}/{place}")
+
+
+def published_rows(spark: SparkSession, store: str, name: str, run_id: str | None = None) -> DataFrame:
+    """Rows of a table of all published runs, or of one of them, with its run_id."""
+    known = published_runs(spark, store)
+    if known is None:
+        raise FileNotFoundError(f"no run is published in {store}")
+    attempts = known.select("run_id", "attempt")
+    rows = read_runs(spark, f"{store}/{name}")
+    if run_id is not None:
+        attempts, rows = only_run(attempts, run_id), only_run(rows, run_id)
+    return rows.join(attempts, ["run_id", "attempt"], "left_semi").drop("attempt")
