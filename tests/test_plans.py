@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from faultsift.operators import metrics, thresholds
 from faultsift.plans import build, runs
 
 QUERIES = [
@@ -22,8 +23,7 @@ def test_no_python_udf(spark, data_dir, query):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-SWEEPS = [runs.threshold_comparison_per_run, runs.score_order, runs.row_cut_threshold, runs.binned_auc,
-          runs.mcc_curve_exclusive]
+SWEEPS = [runs.score_order, runs.row_cut_threshold, runs.binned_auc, runs.mcc_curve_exclusive]
 
 
 def _window_partition_sizes(df) -> list[int]:
@@ -41,3 +41,11 @@ def test_window_check_sees_a_global_window(spark, data_dir):
 def test_no_window_without_partition_key(spark, data_dir, query):
     sizes = _window_partition_sizes(query(spark, os.path.join(data_dir, "sf0.001")))
     assert sizes and 0 not in sizes
+
+
+@pytest.mark.parametrize("sweep", [metrics.sweep, thresholds.grid_curve], ids=lambda f: f.__name__)
+def test_sweeps_never_sort_a_run_in_one_task(spark, sweep):
+    # Reports write their sweeps, so these plans aren't part of theirs.
+    counts = spark.createDataFrame([("a", 0.2, 1, 3), ("a", 0.7, 2, 1)], "run_id string, score double, pos long, neg long")
+    sizes = _window_partition_sizes(sweep(counts))
+    assert sizes and 0 not in sizes
