@@ -48,6 +48,8 @@ def drop_shared_lines(
     # Pairs of line and document first: a line in very many documents is counted in many tasks.
     pairs = hashed.select("h1", "h2", "id").distinct()
     shared = pairs.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= least_docs)
+    # Written, so that Spark can split a very common line between tasks when it joins them.
+    shared = stored(shared, "shared-lines")
     dropped = (
         hashed.join(shared, ["h1", "h2"])
         .where(~F.col("id").eqNullSafe(F.col("keeper")))
