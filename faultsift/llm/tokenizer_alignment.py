@@ -17,10 +17,9 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator, KeysView
 from functools import lru_cache, partial
-from itertools import islice, product
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +39,8 @@ TEXT_SHARE = 2_000_000
 REMEMBERED = 20_000_000
 #: A pair is one number: the first tokenizer's id times 2^20 and the second one's id.
 ID_BITS = 20
+#: Links of a group from which on they are counted by distinct pairs.
+LARGE_GROUP = 10_000
 DOCS = pa.schema([("n", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups", pa.string()),
                   ("pair", pa.int64()), ("plane", pa.int32()), ("bits", pa.int64())])
 DOCS_SQL = "n long, n_a long, n_b long, n_groups long, n_links long, groups string, pair long, plane int, bits long"
@@ -52,57 +53,80 @@ class Aligner:
         with open(ranks, "rb") as file:
             id_of = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.a = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=id_of, special_tokens={})
-        self.size_a = {i: len(token) for token, i in id_of.items()}
+        self.size_a = np.zeros(max(id_of.values()) + 1, np.int64)
+        self.size_a[list(id_of.values())] = list(map(len, id_of))
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
+        self.size_b = np.array(list(map(len, self.bytes_b)), np.int64)
+        self.spelling = [f"{i}{mark}" for i in range(max(len(self.size_a), len(self.size_b))) for mark in ",|;"]
         self.space = self.b.piece_to_id("▁")
         crossing = any(re.search(r"\S[ \t\n]", p.decode("utf-8", "replace")) for p in self.bytes_b)
         self.cut = re.compile("$^") if crossing else CUT
         self.known: dict[str, tuple] = {}
         self.held = 0
 
-    def _pieces(self, stretch: str) -> list[int]:
+    def _pieces(self, stretches: list[str]) -> list[list[int]]:
         """Ids of the second tokenizer, which puts a space before whatever it encodes."""
-        if stretch == " ":
-            return [self.space]
-        return self.b.encode(stretch[1:], num_threads=1) if stretch[0] == " " else self.b.encode(stretch, num_threads=1)[1:]
-
-    def _aligned(self, stretch: str) -> tuple | None:
-        """Token counts, groups as text, and linked pairs with their number; None if bytes differ."""
-        a, b = self.a.encode_ordinary(stretch), self._pieces(stretch)
-        if b"".join([self.bytes_b[i] for i in b]) != stretch.encode():
-            return None
-        groups, links, i, j = [], Counter(), 0, 0
-        while i < len(a):
-            from_i, from_j = i, j
-            ahead = self.size_a[a[i]] - len(self.bytes_b[b[j]])
-            i, j = i + 1, j + 1
-            while ahead:
-                if ahead < 0:
-                    ahead += self.size_a[a[i]]
-                    i += 1
-                else:
-                    ahead -= len(self.bytes_b[b[j]])
-                    j += 1
-            ours, theirs = a[from_i:i], b[from_j:j]
-            groups.append(f"{','.join(map(str, ours))}|{','.join(map(str, theirs))}")
-            # A pair that recurs in a group is multiplied, not listed again.
-            for (x, m), (y, n) in product(Counter(ours).items(), Counter(theirs).items()):
-                links[x << ID_BITS | y] += m * n
-        pairs = np.fromiter(links.keys(), np.int64, len(links)).tobytes()
-        times = np.fromiter(links.values(), np.int64, len(links)).tobytes()
-        return len(a), len(b), len(groups), sum(links.values()), ";".join(groups), pairs, times
+        spaced = [s[0] == " " for s in stretches]
+        found = self.b.encode([s[1:] if own else s for s, own in zip(stretches, spaced)], num_threads=1)
+        # Of an empty text it makes nothing, so a single space stays to be named.
+        return [(ids or [self.space]) if own else ids[1:] for ids, own in zip(found, spaced)]
 
     def learn(self, stretches: KeysView[str]) -> None:
-        for stretch in stretches - self.known.keys():
-            self.known[stretch] = self._aligned(stretch)
-            self.held += len(stretch) + 50
+        """Remember each new stretch's token counts, groups as text, and linked pairs; None if bytes differ."""
+        new = list(stretches - self.known.keys())
+        pieces = self._pieces(new)
+        same = [b"".join([self.bytes_b[i] for i in ids]) == s.encode() for s, ids in zip(new, pieces)]
+        self.known |= dict.fromkeys(new)
+        self.held += sum(map(len, new)) + 50 * len(new)
+        new, pieces = [s for s, ok in zip(new, same) if ok], [ids for ids, ok in zip(pieces, same) if ok]
+        if not new:
+            return
+        ranks = [self.a.encode_ordinary(s) for s in new]
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ranks, pieces))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ranks, pieces))
+        end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        # Stretches lie end to end here, and each of them ends in a cut.
+        cuts = end_a[end_b[np.searchsorted(end_b, end_a)] == end_a]
+        group_a, group_b = np.searchsorted(cuts, end_a), np.searchsorted(cuts, end_b)
+        last_a, last_b = np.cumsum(np.bincount(group_a)), np.cumsum(np.bincount(group_b))
+
+        # Each group's tokens, the first tokenizer's first, with what follows each of them.
+        spelled = np.empty(len(a) + len(b), np.int64)
+        first_b = np.r_[0, last_b[:-1]]
+        spelled[np.arange(len(a)) + first_b[group_a]] = 3 * a + (np.arange(1, len(a) + 1) == last_a[group_a])
+        spelled[np.arange(len(b)) + last_a[group_b]] = 3 * b + 2 * (np.arange(1, len(b) + 1) == last_b[group_b])
+        words = [self.spelling[k] for k in spelled.tolist()]
+
+        partners = np.diff(last_b, prepend=0)[group_a]
+        by_stretch = np.repeat(np.arange(len(new)), n_a)
+        large = np.diff(last_a, prepend=0)[group_a] * partners > LARGE_GROUP
+        few = np.where(large, 0, partners)
+        at = np.arange(int(few.sum())) - np.repeat(np.cumsum(few) - few - first_b[group_a], few)
+        pairs = np.repeat(a << ID_BITS, few) | b[at]
+        n_pairs = _sums(by_stretch, few, len(new))
+        n_groups = np.bincount(by_stretch[last_a - 1], minlength=len(new))
+        pairs_end, words_end = np.cumsum(n_pairs).tolist(), np.cumsum(n_a + n_b).tolist()
+        ones = np.ones(int(n_pairs.max()), np.int64).tobytes()
+        pairs, from_pair, from_word = pairs.tobytes(), 0, 0
+        for k, counts in enumerate(zip(n_a.tolist(), n_b.tolist(), n_groups.tolist(), n_pairs.tolist())):
+            text = "".join(words[from_word : words_end[k]])
+            self.known[new[k]] = (*counts, text, pairs[8 * from_pair : 8 * pairs_end[k]], ones[: 8 * counts[3]])
+            from_pair, from_word = pairs_end[k], words_end[k]
+        for group in np.unique(group_a[large]).tolist():
+            # A pair that recurs in a large group is multiplied, not listed again.
+            ours, theirs = (np.unique(ids[which == group], return_counts=True) for ids, which in ((a, group_a), (b, group_b)))
+            found = (ours[0][:, None] << ID_BITS | theirs[0]).ravel()
+            times = (ours[1][:, None] * theirs[1]).ravel()
+            stretch = new[by_stretch[last_a[group] - 1]]
+            *counts, n_links, text, known, known_times = self.known[stretch]
+            self.known[stretch] = (*counts, n_links + int(times.sum()), text, known + found.tobytes(), known_times + times.tobytes())
 
     def forget(self) -> None:
         """Drop the stretches learned first until no more than half the limit is held."""
         if self.held > REMEMBERED:
-            for stretch in list(islice(self.known, len(self.known))):
+            for stretch in list(self.known):
                 del self.known[stretch]
                 self.held -= len(stretch) + 50
                 if self.held <= REMEMBERED // 2:
@@ -110,6 +134,7 @@ class Aligner:
 
 
 def _sums(group: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the values of each group from 0 to ``size``."""
     return np.bincount(group, weights=values, minlength=size).astype(np.int64)
 
 
@@ -143,7 +168,7 @@ def _index_share(aligner: Aligner, numbers: np.ndarray, texts: list[str | None])
     good = _sums(doc, broken[stretch], len(parts)) == 0
     doc, stretch = doc[good[doc]], stretch[good[doc]]
     counts = [_sums(doc, np.array([x[k] for x in found], np.int64)[stretch], len(parts)) for k in range(4)]
-    groups = [";".join([found[order[s]][4] for s in p]) if ok else "" for p, ok in zip(parts, good)]
+    groups = ["".join([aligner.known[s][4] for s in p])[:-1] if ok else "" for p, ok in zip(parts, good)]
     none = [pa.nulls(len(parts), f.type) for f in list(DOCS)[6:]]
     yield pa.RecordBatch.from_arrays([pa.array(numbers), *map(pa.array, counts), pa.array(groups, pa.string()), *none], schema=DOCS)
 
@@ -171,7 +196,12 @@ def _index(batches: Iterator[pa.RecordBatch], ranks: str, pieces: str) -> Iterat
             texts.append(text.as_py())
             size += len(texts[-1] or "")
             if size >= TEXT_SHARE or end == batch.num_rows:
-                yield from _index_share(aligner, numbers[end - len(texts) : end], texts)
+                start = end - len(texts)
+                for made in _index_share(aligner, numbers[start:end], texts):
+                    # Documents come first; postings belong to no single one.
+                    ids = batch.column(2).slice(start, len(texts)) if start < end else pa.nulls(made.num_rows, batch.column(2).type)
+                    start = end
+                    yield made.append_column("doc_id", ids)
                 texts, size = [], 0
 
 
@@ -213,9 +243,9 @@ def align_tokenizers(
     files = [ranks or os.path.join(folder, "byte_bpe_50k.tiktoken"), pieces or os.path.join(folder, "piece_bpe_32k.model")]
     for path in files:
         docs.sparkSession.sparkContext.addFile(path)
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("n"), F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")), "numbered")
+    rows = docs.select(F.monotonically_increasing_id().alias("n"), F.col(text_col).cast("string").alias("text"), F.col(id_col).alias("doc_id"))
     names = [os.path.basename(path) for path in files]
-    made = rows.select("n", "text").mapInArrow(partial(_index, ranks=names[0], pieces=names[1]), DOCS_SQL)
+    made = rows.mapInArrow(partial(_index, ranks=names[0], pieces=names[1]), f"{DOCS_SQL}, doc_id {rows.schema['doc_id'].dataType.simpleString()}")
     made = stored(made.withColumn("groups", F.col("groups") if groups is None else groups), "alignments")
 
     postings = made.where("pair is not null").select("pair", "plane", "n", "bits")
@@ -224,6 +254,6 @@ def align_tokenizers(
     scores = postings.join(counts.select("pair", "n_docs", best.cast("int").alias("best")), "pair")
     scores = scores.groupBy("n").applyInArrow(_word_scores, "n long, n_best long, count_sum long")
     none = F.lit(0).cast("long")
-    found = rows.select("n", "doc_id").join(made.where("pair is null").drop("pair", "plane", "bits"), "n").join(scores, "n", "left")
+    found = made.where("pair is null").drop("pair", "plane", "bits").join(scores, "n", "left")
     found = found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", none).alias("n_best"), F.coalesce("count_sum", none).alias("count_sum"), "groups")
     return found, counts.select("a", F.col("pair").bitwiseAND(F.lit((1 << ID_BITS) - 1)).alias("b"), "n_docs", "n_links")
