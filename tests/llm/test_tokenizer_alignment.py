@@ -5,9 +5,11 @@ import os
 from bisect import bisect_left
 from collections import Counter, defaultdict
 
+import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
+from faultsift.llm import tokenizer_alignment as module
 from faultsift.llm.corpus_jobs import tokenizer_links
 from faultsift.llm.tokenizer_alignment import align_tokenizers
 
@@ -90,3 +92,24 @@ def test_whole_table(spark, data_dir):
     for row in got.where("n_a > 0").collect():
         if row.doc_id in texts:
             assert (tuple(row[1:5]), row.groups_sha256) == (texts[row.doc_id][0], hashlib.sha256(texts[row.doc_id][1].encode()).hexdigest())
+
+
+def test_pairs_of_a_large_group_are_multiplied(monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    stretches = dict.fromkeys([" Unbelievable", "\n日本語の文章🙂🙂", " " + "zqx" * 40, " ", " a"]).keys()
+
+    def links():
+        aligner = module.Aligner(f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")
+        aligner.learn(stretches)
+        found = {}
+        for stretch, (*counts, groups, pairs, times) in aligner.known.items():
+            total = Counter()
+            for pair, n in zip(np.frombuffer(pairs, np.int64).tolist(), np.frombuffer(times, np.int64).tolist()):
+                total[pair] += n
+            found[stretch] = counts, groups, total
+        return found
+
+    listed = links()
+    monkeypatch.setattr(module, "LARGE_GROUP", 0)
+    assert links() == listed
+    assert max(max(total.values()) for *_, total in listed.values()) > 1
