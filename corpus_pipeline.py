@@ -35,13 +35,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one document of each near-duplicate group, its first row.
 
-    Documents without an id stay, as none of them can stand for its group.
+    Rows are told apart by number, so repeated rows leave one, and rows that share an id but
+    not their text don't go for each other.
     """
-    groups = near_duplicate_groups(docs)
-    later = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("n"), row), "numbered")
+    groups = near_duplicate_groups(numbered.select("n", "row.text"), id_col="n")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("n"))
+    return numbered.join(first, "n", "left_semi").select("row.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
