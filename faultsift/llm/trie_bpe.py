@@ -46,9 +46,6 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-_BYTES = [bytes([b]) for b in range(256)]
-
-
 class BytePairCoder:
     """Encodes and decodes with a byte-level vocabulary given as the text of its JSON file."""
 
@@ -62,7 +59,13 @@ class BytePairCoder:
         self.bytes_of |= {i: word.encode() for word, i in self.added.items()}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in data["model"]["merges"])
         self.merges = {(spelled[a], spelled[b]): (rank, spelled[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self.longest = max(map(len, self.id_of))
+        self.single = [self.id_of[bytes([b])] for b in range(256)]
+        self.length = {i: len(word) for i, word in self.bytes_of.items()}
+        sizes: dict[bytes, set[int]] = {}
+        for word in filter(lambda word: len(word) > 1, self.id_of):
+            sizes.setdefault(word[-2:], set()).add(len(word))
+        #: By its last two bytes, how long a token can be.
+        self.sizes = {end: sorted(found) for end, found in sizes.items()}
         self.words = regex.compile(WORD_PATTERN)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.stands: dict[tuple[int | None, int], bool] = {}
@@ -85,41 +88,45 @@ class BytePairCoder:
         return self._merged(lead + self.bytes_of[token]) == ([token] if before is None else [before, token])
 
     def learn(self, words: set[str]) -> dict[str, list[int]]:
-        """Put words into a trie and find their ids in one depth-first walk."""
-        top: dict = {}
-        for word in words:
-            node = top
-            for byte in word.encode("utf-8", "surrogatepass"):
-                node = node.get(byte) or node.setdefault(byte, {})
-            node[None] = word
+        """Find the ids of words in one depth-first walk of their trie.
+
+        Words in the order of their bytes are the trie in depth-first order: each one leaves
+        the way down to the word before it where their bytes part, and goes on from there.
+        """
         found: dict[str, list[int]] = {}
-        stands, id_of, longest = self.stands, self.id_of.get, self.longest
-        # last[n] is the last token of the first n bytes on the way down to the current node.
+        stands, id_of, sizes, single = self.stands, self.id_of.get, self.sizes, self.single
+        # last[n] is the last token of the first n bytes on the way down.
         last: list[int | None] = [None]
-        waiting = [(b"", top)]
-        while waiting:
-            path, node = waiting.pop()
-            end = len(path)
-            del last[max(end, 1) :]
-            for start in range(end - 1, max(-1, end - longest - 1), -1):
-                token = id_of(path[start:])
-                if token is not None:
-                    pair = last[start], token
-                    fits = stands.get(pair)
-                    if fits is None:
-                        fits = stands[pair] = self._stands(*pair)
-                    if fits:
-                        last.append(token)
-                        break
-            for byte, below in node.items():
-                if byte is None:
-                    ids, at = [], end
-                    while at:
-                        ids.append(last[at])
-                        at -= len(self.bytes_of[ids[-1]])
-                    found[below] = ids[::-1]
-                else:
-                    waiting.append((path + _BYTES[byte], below))
+        before, word_of = b"", {word.encode("utf-8", "surrogatepass"): word for word in words}
+        for word in sorted(word_of):
+            shared = 0
+            for a, b in zip(word, before):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared + 1 :]
+            for end in range(shared + 1, len(word) + 1):
+                pair = last[-1], single[word[end - 1]]
+                fits = stands.get(pair)
+                if fits is None:
+                    fits = stands[pair] = self._stands(*pair)
+                if not fits:
+                    for size in sizes.get(word[end - 2 : end], ()):
+                        token = id_of(word[end - size : end]) if size <= end else None
+                        if token is not None:
+                            pair = last[end - size], token
+                            fits = stands.get(pair)
+                            if fits is None:
+                                fits = stands[pair] = self._stands(*pair)
+                            if fits:
+                                break
+                last.append(pair[1])
+            ids, at, length = [], len(word), self.length
+            while at:
+                ids.append(last[at])
+                at -= length[ids[-1]]
+            found[word_of[word]] = ids[::-1]
+            before = word
         return found
 
     def encode_all(self, texts: list[str]) -> Iterator[array]:
@@ -133,10 +140,7 @@ class BytePairCoder:
         for stretch, words in new.items():
             known[stretch] = array("i", [i for w in words for i in ids_of.get(w) or known[w]])
         for text in parts:
-            ids = array("i")
-            for stretch in text:
-                ids += known[stretch]
-            yield ids
+            yield array("i", b"".join(map(known.__getitem__, text)))
 
     def _stretches(self, text: str) -> list[str]:
         if self.cut is None or not any(t in text for t in self.added):
