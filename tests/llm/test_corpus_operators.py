@@ -18,7 +18,7 @@ from faultsift.llm.secret_links import find_secrets, redact_secrets
 from faultsift.llm.simhash import fingerprint, near_duplicate_groups
 from faultsift.llm.spans import listed
 from faultsift.llm.substring_dedup import remove_repeated_passages
-from faultsift.llm.topk_search import top_k
+from faultsift.llm.topk_search import in_ranges, top_k, visits
 from faultsift.llm.trie_bpe import encode_and_decode
 
 # Columns that operators use inside are present in the input as well, with other contents.
@@ -99,15 +99,40 @@ def test_tokens_equal_the_tokenizers_library(docs):
         assert row.decoded == tokenizer.decode(expected, skip_special_tokens=False)
 
 
+def best_by_hand(rows, query, k=10):
+    """Scores and ids of the k best rows other than the query's own."""
+    return sorted((-int(rows[query][1] @ v), i) for n, (i, v) in enumerate(rows) if n != query)[:k]
+
+
 def test_search_returns_the_exact_best(spark):
     rng = np.random.default_rng(5)
-    rows = [(i, rng.normal(size=6).round(1).tolist()) for i in range(300)]
-    rows += [(300, None), (301, [1.0, None, 0.0]), (302, [float("nan")] * 6), (303, [float("inf")] * 6), (5, rows[5][1])]
-    found = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, k=10).collect()
-    whole = {i: np.floor(1024 * np.array(v)).astype(int) for i, v in rows[:300]}
-    for q in range(0, 300, 50):
-        expected = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:10]
-        assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == expected
+    rows = [(i, rng.normal(size=6).round(1).tolist(), "x", 1) for i in range(300)]
+    rows += [(i, v, None, None) for i, v in ((50, rows[50][1]), (7, [9.0] * 6), (7, [8.0] * 6), (320, [2.0, 1.0]))]
+    odd = [(301, None), (302, [1.0, None, 0.0]), (303, [float("nan")] * 6), (304, [float("inf")] * 6), (None, [1.0] * 6)]
+    # Columns that the search uses inside are present as well, with other contents.
+    vectors = spark.createDataFrame([*rows, *((*r, None, None) for r in odd)], "vec_id long, embedding array<double>, part string, row long")
+    whole = [(i, np.floor(1024 * np.array(v + [0.0] * (6 - len(v)))).astype(int)) for i, v, *_ in rows]
+    expected = Counter()
+    for n, (i, _) in enumerate(whole):
+        if i % 50 == 0:
+            expected.update((i, rank, j, -score) for rank, (score, j) in enumerate(best_by_hand(whole, n), 1))
+    for size in (16_384, 40):
+        found = top_k(vectors, F.col("vec_id") % 50 == 0, range_rows=size).collect()
+        assert Counter(map(tuple, found)) == expected
+
+
+def test_search_skips_ranges_that_cannot_hold_a_match(spark):
+    rng = np.random.default_rng(8)
+    centres = np.eye(8) * 10
+    rows = [(i, (centres[i % 8] + rng.normal(size=8) / 10).tolist()) for i in range(4_000)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asks = F.col("vec_id") % 100 == 0
+    ranges = in_ranges(vectors, asks, 1024, "vec_id", "embedding", 500)
+    count = ranges.select("part").distinct().count()
+    assert count > 4 and visits(ranges, 10).count() < 40 * count / 2
+    whole = [(i, np.floor(1024 * np.array(v)).astype(int)) for i, v in rows]
+    expected = {(q, j, -score) for q in range(0, 4_000, 100) for score, j in best_by_hand(whole, q)}
+    assert {(r.query_id, r.vec_id, r.score) for r in top_k(vectors, asks, range_rows=500).collect()} == expected
 
 
 def test_language_of_held_out_texts(spark):
