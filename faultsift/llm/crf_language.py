@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from faultsift.llm.storage import stored
+
 UNKNOWN = "und"
 FEATURES = 1 << 16
 #: Words of one chain; longer texts are labelled chain by chain.
@@ -147,16 +149,26 @@ def fit(sample: list[tuple[str, list[str]]], rounds: int = 80, seed: int = 7) ->
 
 
 def labelled_sample(docs: DataFrame, text_col: str, lang_col: str, id_col: str, per_language: int) -> list[tuple[str, list[str]]]:
-    """Up to ``per_language`` texts of each language, chosen by id hash, with one run of words from anywhere in each."""
+    """Up to ``per_language`` texts of each language, chosen by id hash, with one run of words from anywhere in each.
+
+    Hashes are first counted in narrow steps, which tells how far a language's sample reaches.
+    Only rows up to there are sorted, however many a language has.
+    """
+    place = F.xxhash64("id")
     rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
-        F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang")
+        F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")
     )
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).select("id", "lang")
-    words = F.split(F.trim(F.regexp_replace(text_col, r"\s+", " ")), " ")
-    texts = docs.select(F.col(id_col).alias("id"), words.alias("words")).join(F.broadcast(chosen.distinct()), "id")
+    rows = rows.withColumn("step", F.shiftright(place, 48))
+    steps = rows.groupBy("lang", "step").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("step")) - F.col("n")
+    needed = steps.withColumn("before", before).where(F.col("before") < per_language)
+    reach = stored(needed.groupBy("lang").agg(F.max("step").alias("last")), "sample-reach")
+    words = F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")
     start = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.size("words") - 2 * CHAIN, F.lit(1))) + 1
-    found = texts.select("lang", F.slice("words", start.cast("int"), F.lit(2 * CHAIN)).alias("words")).collect()
+    near = rows.join(reach, "lang").where("step <= last").withColumn("words", words)
+    near = near.select("id", "lang", F.slice("words", start.cast("int"), F.lit(2 * CHAIN)).alias("words"))
+    order = Window.partitionBy("lang").orderBy(place, "id", "words")
+    found = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).select("lang", "words").collect()
     return [(r["lang"], r["words"]) for r in found]
 
 

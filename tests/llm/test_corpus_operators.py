@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultsift.llm.components import connected
-from faultsift.llm.crf_language import identify_language
+from faultsift.llm.crf_language import identify_language, labelled_sample
 from faultsift.llm.host_reputation import filter_urls
 from faultsift.llm.line_frequency import judge_quality
 from faultsift.llm.mixture import mix
@@ -222,3 +222,11 @@ def test_empty_tables(spark):
     assert find_secrets(none).count() == find_personal_data(none).count() == judge_quality(none).count() == 0
     assert mix(none, F.lit("web"), {}).count() == 0
     assert top_k(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
+
+
+def test_language_sample_takes_the_first_by_hash(spark):
+    rows = [(i, f"word{i} more", "xx" if i % 10 else "yy") for i in range(200)] + [(300, "12", "xx"), (301, None, "xx"), (302, "text", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    hashed = docs.where("doc_id < 200").select("lang", F.split("text", " ").alias("words"), F.xxhash64("doc_id").alias("h")).collect()
+    expected = [(r.lang, r.words) for lang in ("xx", "yy") for r in sorted((r for r in hashed if r.lang == lang), key=lambda r: r.h)[:25]]
+    assert sorted(labelled_sample(docs, "text", "lang", "doc_id", 25)) == sorted(expected)
