@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from faultsift.functions.scores import mcc
 from faultsift.operators.ordering import running_totals
+from faultsift.session import written
 
 RUN = ("run_id",)
 
@@ -144,7 +145,7 @@ def binned_auc(counts: DataFrame, max_bins: int = 1000, part: Sequence[str] = RU
     reached = F.expr(f"cum_pos * {parts} div tot_pos")
     before = F.expr(f"(cum_pos - pos) * {parts} div tot_pos")
     edge = F.when((reached > before) & (before < parts - 1), F.col("score"))
-    edges = positives.groupBy(*part).agg(F.collect_set(edge).alias("_e"))
+    edges = written(positives.groupBy(*part).agg(F.collect_set(edge).alias("_e")), "auc-edges")
     below = F.size(F.filter(F.col("_e"), lambda e: e < F.col("score")))
     bins = (
         counts.join(edges, list(part))
