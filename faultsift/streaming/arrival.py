@@ -10,15 +10,20 @@ exact metrics need and nothing more:
 
 Both live in the checkpointed state store, so a stopped query resumes where it
 left off: files read before the stop are not read again and no row is counted
-twice. After each micro-batch the complete count table is turned into the
-leaderboard (exact AUC and best exclusive cut, via the batch operators) and
-written as a new, never overwritten, result folder; the newest finished folder is
-the current answer.
+twice. Each micro-batch hands on only the counts that it changed. They are appended to a
+table of counts, from which the runs they belong to are measured again (exact AUC and
+best exclusive cut, via the batch operators); the other runs keep their line. The
+leaderboard is written as a new, never overwritten, result folder; the newest finished
+folder is the current answer.
+
+Counts only ever grow, so the greatest one appended for a score is the current one. A
+batch that stopped half-way and runs again therefore changes nothing but what was missing.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +32,12 @@ from faultsift.functions.scores import failure_score
 from faultsift.operators import holdout as ho
 from faultsift.operators import metrics as mt
 from faultsift.operators import thresholds as th
-from faultsift.session import fresh_dir, path_exists, written
+from faultsift.session import fresh_dir, written
 from faultsift.sources.tables import HOLDOUT_PREDS
 
 RESULT_PREFIX = "batch="
+#: Folders that the table of counts is dealt into by run.
+COUNT_PARTS = 16
 
 
 def arrival_counts(stream: DataFrame) -> DataFrame:
@@ -73,29 +80,37 @@ def leaderboard_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _publisher(results: str):
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        target = f"{results}/{RESULT_PREFIX}{batch_id:012d}-{uuid.uuid4().hex}"
-        counts = counts.persist()  # several metrics read them; the stateful work runs once
-        leaderboard_from_counts(counts).write.mode("errorifexists").parquet(target)
-        counts.unpersist()
+def current_counts(changed: DataFrame, folder: str) -> DataFrame:
+    """Append ``changed`` to the counts in ``folder`` and return all counts of the runs it touches."""
+    spark, own = changed.sparkSession, f"{folder}/change={uuid.uuid4().hex}"
+    dealt = changed.withColumn("part", F.pmod(F.xxhash64("run_id"), F.lit(COUNT_PARTS)).cast("int"))
+    dealt.write.partitionBy("part").parquet(own)
+    schema, dealt = dealt.schema, spark.read.schema(dealt.schema).parquet(own)
+    parts = [r["part"] for r in dealt.select("part").distinct().collect()]  # at most COUNT_PARTS
+    saved = spark.read.schema(schema).parquet(folder).where(F.col("part").isin(parts))
+    touched = dealt.select(F.col("run_id").alias("touched")).distinct()
+    whole = saved.join(touched, F.col("run_id").eqNullSafe(F.col("touched")), "left_semi")
+    return whole.groupBy("run_id", "score", "ok").agg(*[F.max(c).alias(c) for c in ("pos", "neg", "rows")])
 
-    return publish
 
+def publish(changed: DataFrame, batch_id: int, work: str) -> None:
+    """Measure the runs that a micro-batch touched and write the new leaderboard."""
+    spark, results = changed.sparkSession, f"{work}/results"
+    counts = written(current_counts(changed, f"{work}/counts"), "counts")
+    board = leaderboard_from_counts(counts)
+    earlier = newest_finished(spark, results)
+    if earlier:
+        touched = counts.select(F.col("run_id").alias("touched")).distinct()
+        same = F.col("run_id").eqNullSafe(F.col("touched"))
+        board = board.unionByName(spark.read.parquet(earlier).join(touched, same, "left_anti"))
+    board.write.parquet(f"{results}/{RESULT_PREFIX}{batch_id:012d}-{uuid.uuid4().hex}")
 
-def latest_result(spark: SparkSession, results: str) -> DataFrame:
-    """The leaderboard of the newest finished micro-batch."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(results)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(
-        (s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith(RESULT_PREFIX)),
-        reverse=True,
-    )
-    for name in names:
-        if path_exists(spark, f"{results}/{name}/_SUCCESS"):
-            return spark.read.parquet(f"{results}/{name}")
-    raise FileNotFoundError(f"no finished result under {results}")
+
+def newest_finished(spark: SparkSession, results: str) -> str | None:
+    """The folder of the newest micro-batch whose leaderboard is complete."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{results}/{RESULT_PREFIX}*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return max((f"{results}/{s.getPath().getParent().getName()}" for s in found or []), default=None)
 
 
 def run_stream(
@@ -109,16 +124,17 @@ def run_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     counts = arrival_counts(reader.parquet(source))
     query = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{work}/checkpoint")
-        .foreachBatch(_publisher(f"{work}/results"))
+        .foreachBatch(partial(publish, work=work))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not path_exists(spark, f"{work}/results"):
+    newest = newest_finished(spark, f"{work}/results")
+    if newest is None:
         raise FileNotFoundError(f"the stream over {source} produced no batch")
-    return latest_result(spark, f"{work}/results")
+    return spark.read.parquet(newest)
 
 
 def run_arrival_leaderboard(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
